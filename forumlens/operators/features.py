@@ -395,3 +395,11 @@ SELECT a.Id AS AnswerId, a.OwnerUserId, q.Id AS QuestionId, q.OwnerUserId AS OP,
 FROM m a JOIN m q ON a.ParentId = q.Id JOIN u ON q.OwnerUserId = u.Id
 WHERE a.PostTypeId = 2 AND q.PostTypeId = 1
 """
+
+#: 99th percentile of posting users' reputation and how many users reach it.
+REPUTATION_PERCENTILE_SQL = _FEATURE_CTES + """
+SELECT quantile_cont(Reputation, 0.99) AS threshold,
+       count(*) FILTER (WHERE Reputation >= (SELECT quantile_cont(Reputation, 0.99) FROM filled))
+         AS users_at_or_above
+FROM filled
+"""
