@@ -29,9 +29,11 @@ def latest_by_id(
 ) -> DataFrame:
     """Keep the row with the greatest ``order`` values for each ``key``.
 
-    ``tie_breakers`` present in ``df`` (greatest first, NULL last) settle ties.
+    ``tie_breakers`` present in ``df`` and then every other column, in table
+    order (greatest first, NULL last), settle ties, so the pick is fixed.
     """
     settle = [c for c in tie_breakers if c in df.columns and c not in order]
+    settle += [c for c in df.columns if c != key and c not in order and c not in settle]
     ranking = [F.col(c).desc_nulls_last() for c in list(order) + settle]
     w = Window.partitionBy(key).orderBy(*ranking)
     return df.withColumn("_version_rank", F.row_number().over(w)).where("_version_rank = 1").drop(
@@ -60,7 +62,10 @@ SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY Id
       ORDER BY LastActivityDate DESC, Score DESC, CommentCount DESC, PostTypeId DESC NULLS LAST,
                OwnerUserId DESC NULLS LAST, ParentId DESC NULLS LAST,
-               CreationDate DESC NULLS LAST) AS rn
+               CreationDate DESC NULLS LAST, AcceptedAnswerId DESC NULLS LAST,
+               ViewCount DESC NULLS LAST, Body DESC NULLS LAST, Title DESC NULLS LAST,
+               Tags DESC NULLS LAST, AnswerCount DESC NULLS LAST,
+               FavoriteCount DESC NULLS LAST) AS rn
   FROM posts) WHERE rn = 1
 """
 
@@ -69,6 +74,7 @@ SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY Id
       ORDER BY LastAccessDate DESC, Reputation DESC, CreationDate DESC NULLS LAST,
                Views DESC NULLS LAST, UpVotes DESC NULLS LAST, DownVotes DESC NULLS LAST,
-               AccountId DESC NULLS LAST) AS rn
+               AccountId DESC NULLS LAST, DisplayName DESC NULLS LAST,
+               Location DESC NULLS LAST) AS rn
   FROM users) WHERE rn = 1
 """

@@ -64,7 +64,8 @@ def committed_version(spark: SparkSession, path: str, number: int) -> Version |
     return None
 
 
-def write_version(df: DataFrame, path: str, number: int | None = None) -> str:
+def write_version(df: DataFrame, path: str, number: int | None = None, fmt: str = "parquet",
+                  options: dict | None = None) -> str:
     """Write ``df`` as a new committed version of the table at ``path``.
 
     With ``number`` given (a streaming batch id) an already committed version
@@ -80,7 +81,7 @@ def write_version(df: DataFrame, path: str, number: int | None = None) -> str:
         if done is not None:
             return done.path
     folder = f"{path.rstrip('/')}/v={number:012d}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(folder)
+    df.write.mode("errorifexists").format(fmt).options(**(options or {})).save(folder)
     return folder
 
 
