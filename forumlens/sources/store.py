@@ -101,3 +101,12 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """
     folder = write_version(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def latest_before(spark: SparkSession, path: str, number: int) -> Version | None:
+    """Newest committed version numbered below ``number`` (the state a batch starts from)."""
+    committed = [v for v in list_versions(spark, path) if v.committed and v.number < number]
+    if not committed:
+        return None
+    top = max(v.number for v in committed)
+    return min((v for v in committed if v.number == top), key=lambda v: v.path)
