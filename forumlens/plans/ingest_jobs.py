@@ -83,16 +83,18 @@ def extract_all_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- chains from dumps
 
 
+POST_PICK = ["CreationDate", "PostTypeId", "OwnerUserId", "ParentId", "Score", "CommentCount"]
+USER_PICK = ["Reputation", "CreationDate", "Views", "UpVotes", "DownVotes", "AccountId"]
+
+
 def dump_posts_and_users(spark: SparkSession, data_dir: str):
-    """Ingested posts and users, de-duplicated as the analysis tables expect."""
-    posts = dumps.one_row_per_id(
-        dumps.parse_posts(_lines(spark, data_dir, "post_lines")),
-        ["CreationDate", "PostTypeId", "OwnerUserId", "ParentId", "Score", "CommentCount"],
-    )
-    users = dumps.one_row_per_id(
-        dumps.parse_users(_lines(spark, data_dir, "user_lines")),
-        ["Reputation", "CreationDate", "Views", "UpVotes", "DownVotes", "AccountId"],
-    )
+    """Ingested posts and users (written, then read back), de-duplicated as the analysis expects.
+
+    Starting from the stored typed tables keeps the parsing out of the later
+    plans, which read a few stored columns instead of re-running the regexes.
+    """
+    posts = dumps.one_row_per_id(ingest_posts_dump(spark, data_dir), POST_PICK)
+    users = dumps.one_row_per_id(ingest_users_dump(spark, data_dir), USER_PICK)
     return posts, users
 
 
@@ -109,12 +111,11 @@ def user_features_from_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upvote_decay_from_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     votes = dumps.one_row_per_id(
-        dumps.parse_votes(_lines(spark, data_dir, "vote_lines")).where(F.col("CreationDate").isNotNull()),
+        ingest_votes_dump(spark, data_dir).where(F.col("CreationDate").isNotNull()),
         ["CreationDate", "PostId", "VoteTypeId"],
     )
     posts = dumps.one_row_per_id(
-        dumps.parse_posts(_lines(spark, data_dir, "post_lines")).where(F.col("CreationDate").isNotNull()),
-        ["CreationDate", "PostTypeId", "OwnerUserId", "ParentId", "Score", "CommentCount"],
+        ingest_posts_dump(spark, data_dir).where(F.col("CreationDate").isNotNull()), POST_PICK
     )
     answers = posts.where(F.col("PostTypeId") == v.ANSWER).select(
         F.col("Id").alias("AnswerId"), F.col("CreationDate").alias("AnswerDate")
