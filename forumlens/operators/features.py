@@ -70,8 +70,11 @@ def post_activity(posts: DataFrame) -> DataFrame:
 
 
 def user_reputation(users: DataFrame) -> DataFrame:
-    """Current reputation per user Id."""
-    current = latest_users(users)
+    """Current reputation per user Id (only the version-order columns are read)."""
+    from forumlens.operators.snapshot import USER_TIE_BREAKERS, USER_VERSION_ORDER
+
+    needed = ["Id", "Reputation", *USER_VERSION_ORDER, *USER_TIE_BREAKERS]
+    current = latest_users(users.select(*dict.fromkeys(needed)))
     return current.select("Id", F.col("Reputation").cast("bigint").alias("Reputation"))
 
 

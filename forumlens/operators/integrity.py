@@ -12,12 +12,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumlens.sources.store import materialize
 from forumlens.operators.snapshot import (
     CURRENT_POSTS_SQL,
     CURRENT_USERS_SQL,
     distinct_by_id,
     latest_posts,
-    latest_users,
 )
 
 QUESTION, ANSWER = 1, 2
@@ -37,11 +37,11 @@ def integrity_report(posts: DataFrame, users: DataFrame, votes: DataFrame, badge
     repeats = row_copies.agg(F.sum(F.col("c") - 1).alias("n"))
     versions = _count(row_copies.groupBy("Id").agg(F.count("*").alias("rows")).where("rows >= 2"))
 
-    current = latest_posts(
+    current = materialize(latest_posts(
         posts.select("Id", "PostTypeId", "OwnerUserId", "ParentId", "CreationDate",
                      "LastActivityDate", "Score", "CommentCount")
-    )
-    user_ids = latest_users(users.select("Id", "LastAccessDate", "Reputation")).select("Id")
+    ))
+    user_ids = materialize(users.select("Id").distinct())
     questions = current.where(F.col("PostTypeId") == QUESTION).select(
         F.col("Id").alias("QuestionId"), F.col("CreationDate").alias("AskedAt")
     )

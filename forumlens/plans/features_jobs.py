@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from forumlens.config import table_path
 from forumlens.operators import features as feat
 from forumlens.operators import snapshot
-from forumlens.sources.store import write_table
+from forumlens.sources.store import materialize, write_table
 from forumlens.sources.tables import read_table
 
 
 def _activity(spark: SparkSession, data_dir: str):
+    """Current posts with body metrics and current reputations, each computed once per job."""
     posts = read_table(spark, data_dir, "posts")
     users = read_table(spark, data_dir, "users")
-    return feat.post_activity(posts), feat.user_reputation(users)
+    return materialize(feat.post_activity(posts)), materialize(feat.user_reputation(users))
 
 
 def posts_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

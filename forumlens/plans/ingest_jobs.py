@@ -11,7 +11,7 @@ from forumlens.config import table_path
 from forumlens.operators import features as feat
 from forumlens.operators import votes as v
 from forumlens.sources import dumps
-from forumlens.sources.store import write_table
+from forumlens.sources.store import materialize, write_table
 from forumlens.sources.tables import read_table
 
 LINE_TABLES = {"post_lines": "posts", "user_lines": "users", "vote_lines": "votes", "badge_lines": "badges"}
@@ -93,8 +93,8 @@ def dump_posts_and_users(spark: SparkSession, data_dir: str):
     Starting from the stored typed tables keeps the parsing out of the later
     plans, which read a few stored columns instead of re-running the regexes.
     """
-    posts = dumps.one_row_per_id(ingest_posts_dump(spark, data_dir), POST_PICK)
-    users = dumps.one_row_per_id(ingest_users_dump(spark, data_dir), USER_PICK)
+    posts = materialize(dumps.one_row_per_id(ingest_posts_dump(spark, data_dir), POST_PICK))
+    users = materialize(dumps.one_row_per_id(ingest_users_dump(spark, data_dir), USER_PICK))
     return posts, users
 
 

@@ -110,3 +110,14 @@ def latest_before(spark: SparkSession, path: str, number: int) -> Version | None
         return None
     top = max(v.number for v in committed)
     return min((v for v in committed if v.number == top), key=lambda v: v.path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    For inputs that several branches of one plan read (current posts feed the
+    question, answer and other-post branches): without it each branch would
+    repeat the scan, the body regexes and the de-duplicating shuffle. The
+    checkpoint is reliable storage, so a lost executor costs a re-read.
+    """
+    return df.checkpoint(eager=True)
