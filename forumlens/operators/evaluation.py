@@ -51,9 +51,9 @@ def roc_curve(scored: DataFrame, score: str = "score", label: str = "label",
     by = list(by)
     seg = roc_segments(scored, score, label, by)
     if by:
-        groups = scored.select(*by).distinct()
+        groups = seg.select(*by).distinct()
     else:
-        groups = scored.agg(F.count("*").alias("_n")).select()
+        groups = seg.agg(F.count("*").alias("_n")).select()
     origin = groups.select(
         *by,
         F.lit(None).cast("double").alias("threshold"),

@@ -64,6 +64,7 @@ class LogitFit:
     intercept: bool = True
 
     def linear_predictor(self, columns: list[str]) -> Column:
+        """intercept + Σ coefficient · column, with the estimates as literals."""
         eta = F.lit(0.0)
         for term, b in zip(self.terms, self.coef):
             eta = eta + (F.lit(b) if term == "Intercept" else F.lit(b) * F.col(term))
@@ -222,7 +223,8 @@ def fit_statistics_row(fit: LogitFit, predictors: int) -> tuple:
     return (n, predictors, df_resid, ll, ll0, r2, llr, chi2_upper_tail(llr, predictors), fit.converged)
 
 
-def score(df: DataFrame, fit: LogitFit, columns: list[str] = MODEL_FEATURES) -> Column:
+def score(fit: LogitFit, columns: list[str] = MODEL_FEATURES) -> Column:
+    """Probability of the positive class under ``fit``, as an expression on the predictor columns."""
     return probability(fit.linear_predictor(columns))
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forumlens.config import table_path
 from forumlens.operators import features as feat
@@ -94,10 +93,3 @@ def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_features_total_response_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     return compute_user_features(spark, data_dir, wrap_days=False)
 
-
-def stored_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table written and read back: the start of every model job."""
-    return user_features(spark, data_dir)
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"F"}]

@@ -17,7 +17,7 @@ from forumlens.operators import evaluation as ev
 from forumlens.operators import model as m
 from forumlens.plans.features_jobs import compute_user_features
 from forumlens.schemas import MODEL_FEATURES
-from forumlens.sources.store import write_table
+from forumlens.sources.store import materialize, write_table
 
 LABEL = "top_user"
 FOLDS = 10
@@ -59,7 +59,7 @@ def logit_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scores_of(scaled: DataFrame, fit: m.LogitFit) -> DataFrame:
-    return scaled.select("Id", F.col(LABEL).cast("int").alias(LABEL), m.score(scaled, fit).alias("score"))
+    return scaled.select("Id", F.col(LABEL).cast("int").alias(LABEL), m.score(fit).alias("score"))
 
 
 def top_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,8 +140,12 @@ def roc_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cv_summary(spark: SparkSession, cv_scores: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, tuple]:
-    """Fold areas, grid curves, mean curve and (mean_auc, std_auc) of held-out scores."""
-    seg = ev.roc_segments(cv_scores, "score", "label", by=["fold"])
+    """Fold areas, grid curves, mean curve and (mean_auc, std_auc) of held-out scores.
+
+    The fold curves (a quantile pass and a windowed pass) are computed once
+    and read by the area, the grid and the mean curve.
+    """
+    seg = materialize(ev.roc_segments(cv_scores, "score", "label", by=["fold"]))
     aucs = ev.curve_auc(seg, by=["fold"])
     grid = ev.interpolate_roc(seg, by=["fold"])
     mean = ev.mean_roc(grid)
