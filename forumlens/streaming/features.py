@@ -37,6 +37,18 @@ def post_versions(posts: DataFrame) -> DataFrame:
     return posts.select(*_STATE_COLUMNS[:8], length, ratio)
 
 
+def merge_versions(current: DataFrame, arriving: DataFrame) -> DataFrame:
+    """Current posts after ``arriving`` versions: only the touched Ids are re-resolved.
+
+    Untouched rows pass through an anti join on the batch's Ids (small, so
+    AQE broadcasts it); the version window runs over the touched rows only.
+    """
+    touched = arriving.select("Id").distinct()
+    untouched = current.join(touched, "Id", "left_anti")
+    contenders = current.join(touched, "Id", "left_semi").unionByName(arriving)
+    return untouched.unionByName(latest_posts(contenders))
+
+
 def affected_owners(before: DataFrame, after: DataFrame, touched: DataFrame) -> DataFrame:
     old_rows = before.join(touched, "Id", "left_semi").select("OwnerUserId")
     new_rows = after.join(touched, "Id", "left_semi").select("OwnerUserId")
@@ -68,7 +80,7 @@ def start_user_features(posts: DataFrame, reputation: DataFrame, state_table: st
         if done is not None:
             after = spark.read.schema(STATE_SCHEMA).parquet(done.path)
         else:
-            after = commit(latest_posts(before.unionByName(batch)), state_table, batch_id)
+            after = commit(merge_versions(before, batch), state_table, batch_id)
         touched = batch.select("Id").distinct()
         owners = affected_owners(before, after, touched)
         fresh = features_of(owners, after, reputation)
