@@ -27,7 +27,8 @@ def roc_segments(scored: DataFrame, score: str = "score", label: str = "label",
                  by: list[str] = ()) -> DataFrame:
     """One row per distinct score: threshold, fpr, tpr and the previous point's fpr, tpr.
 
-    The previous point is the next higher score's, or the origin for the top score.
+    The previous point is the next higher score's, or the origin for the top
+    score, which ``is_top`` marks.
     """
     by = list(by)
     is_pos = (F.col(label) == 1).cast("bigint")
@@ -42,25 +43,24 @@ def roc_segments(scored: DataFrame, score: str = "score", label: str = "label",
         _rate(F.col("pos_total") - F.col("pos_before"), F.col("pos_total")).alias("tpr"),
         _rate(F.col("neg_total") - F.col("neg_through"), F.col("neg_total")).alias("fpr_prev"),
         _rate(F.col("pos_total") - F.col("pos_through"), F.col("pos_total")).alias("tpr_prev"),
+        ((F.col("pos_through") == F.col("pos_total")) & (F.col("neg_through") == F.col("neg_total"))).alias("is_top"),
     )
 
 
 def roc_curve(scored: DataFrame, score: str = "score", label: str = "label",
               by: list[str] = ()) -> DataFrame:
-    """The curve points: the origin (NULL threshold) and one point per distinct score."""
+    """The curve points: the origin (NULL threshold) and one point per distinct score.
+
+    The top score's row also emits the origin, so the curve is one pass.
+    """
     by = list(by)
     seg = roc_segments(scored, score, label, by)
-    if by:
-        groups = seg.select(*by).distinct()
-    else:
-        groups = seg.agg(F.count("*").alias("_n")).select()
-    origin = groups.select(
-        *by,
-        F.lit(None).cast("double").alias("threshold"),
-        F.lit(0.0).alias("fpr"),
-        F.lit(0.0).alias("tpr"),
+    point = F.struct(F.col("threshold"), F.col("fpr"), F.col("tpr"))
+    origin = F.struct(
+        F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr")
     )
-    return origin.unionByName(seg.select(*by, "threshold", "fpr", "tpr"))
+    points = F.when(F.col("is_top"), F.array(origin, point)).otherwise(F.array(point))
+    return seg.select(*by, F.explode(points).alias("p")).select(*by, "p.threshold", "p.fpr", "p.tpr")
 
 
 def curve_auc(segments: DataFrame, by: list[str] = ()) -> DataFrame:
