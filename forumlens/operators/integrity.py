@@ -32,10 +32,39 @@ def _count(df: DataFrame) -> DataFrame:
     return df.agg(F.count("*").alias("n"))
 
 
+def distinct_rows_per_id(posts: DataFrame) -> DataFrame:
+    """(Id, rows, distinct_rows) per post Id, exact, without shuffling every body.
+
+    Rows are first grouped by Id and two independent hashes of all columns;
+    only groups holding more than one row (repeats, or a hash collision)
+    are compared column by column, so full rows cross the network only for
+    the few repeated posts.
+    """
+    cols = posts.columns
+    fp = posts.select(
+        "Id", F.xxhash64(*cols).alias("_h1"), F.hash(*[F.col(c) for c in reversed(cols)]).alias("_h2")
+    )
+    groups = fp.groupBy("Id", "_h1", "_h2").agg(F.count("*").alias("c"))
+    single = groups.where("c = 1").groupBy("Id").agg(
+        F.count("*").alias("rows"), F.count("*").alias("distinct_rows")
+    )
+    shared = groups.where("c > 1").select("Id", "_h1", "_h2")
+    candidates = posts.select("*", F.xxhash64(*cols).alias("_h1"),
+                              F.hash(*[F.col(c) for c in reversed(cols)]).alias("_h2"))
+    candidates = candidates.join(shared, ["Id", "_h1", "_h2"], "left_semi").drop("_h1", "_h2")
+    exact = candidates.groupBy(*cols).agg(F.count("*").alias("c")).groupBy("Id").agg(
+        F.sum("c").alias("rows"), F.count("*").alias("distinct_rows")
+    )
+    both = single.unionByName(exact)
+    return both.groupBy("Id").agg(
+        F.sum("rows").alias("rows"), F.sum("distinct_rows").alias("distinct_rows")
+    )
+
+
 def integrity_report(posts: DataFrame, users: DataFrame, votes: DataFrame, badges: DataFrame) -> DataFrame:
-    row_copies = posts.groupBy(*posts.columns).agg(F.count("*").alias("c"))
-    repeats = row_copies.agg(F.sum(F.col("c") - 1).alias("n"))
-    versions = _count(row_copies.groupBy("Id").agg(F.count("*").alias("rows")).where("rows >= 2"))
+    per_id = materialize(distinct_rows_per_id(posts))
+    repeats = per_id.agg(F.sum(F.col("rows") - F.col("distinct_rows")).alias("n"))
+    versions = _count(per_id.where("distinct_rows >= 2"))
 
     current = materialize(latest_posts(
         posts.select("Id", "PostTypeId", "OwnerUserId", "ParentId", "CreationDate",

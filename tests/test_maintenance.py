@@ -57,3 +57,16 @@ def test_upsert_equals_full_rebuild(spark):
     folder = sf_dir("sf0.01")
     merged = maintenance_jobs.upsert_user_features(spark, folder)
     assert_frames_match(merged, duck_query(feat.USER_FEATURES_SQL, folder), key=["Id"])
+
+
+def test_distinct_rows_per_id_is_exact_under_hash_ties(spark):
+    # Rows 1a and 1b differ only in which column is NULL, which the row hashes do not tell apart.
+    rows = [
+        (1, None, 5), (1, 5, None),
+        (2, 7, 7), (2, 7, 7), (2, 7, 7),
+        (3, 1, 1), (3, 1, 2),
+        (4, None, None),
+    ]
+    df = spark.createDataFrame(rows, "Id long, a long, b long")
+    got = {r.Id: (r.rows, r.distinct_rows) for r in integrity.distinct_rows_per_id(df).collect()}
+    assert got == {1: (2, 2), 2: (3, 1), 3: (2, 2), 4: (1, 1)}
