@@ -164,15 +164,19 @@ def approx_auc(scored: DataFrame, score: str = "score", label: str = "label",
                bins: int = 2000) -> DataFrame:
     """Area under the curve from per-bin class counts at approximate score quantiles.
 
-    Pairs falling in one bin count one half, so the error is at most half the
-    largest bin's share of negatives, about 1/(2·bins) for equal-count bins:
-    well within 0.005 at the default. Runs one sketch pass and one small
-    aggregation, whatever the number of distinct scores.
+    A positive and a negative in the same bin count one half, so the error is
+    at most half the largest share of negatives that one bin holds besides a
+    single repeated score (equal scores are ties in the exact area too). Bins
+    come from quantiles with rank error 1/(4·bins), and a score that fills
+    whole quantile steps gets its own bin, so that share is about 1.5/bins
+    and the error stays near 1/bins, well within 0.005 at the default. Runs
+    one sketch pass and one small aggregation, whatever the number of
+    distinct scores.
     """
     from forumlens.operators.running import bucket_splits
     from pyspark.ml.feature import Bucketizer
 
-    splits = bucket_splits(scored, score, bins)
+    splits = bucket_splits(scored, score, bins, isolate_heavy=True)
     b = Bucketizer(splits=splits, inputCol="_s", outputCol="_bin", handleInvalid="keep").transform(
         scored.select(F.col(score).cast("double").alias("_s"), F.col(label).alias("_y"))
     )

@@ -22,14 +22,23 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 200
 
 
-def bucket_splits(df: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) -> list[float]:
-    """Strictly increasing split points from approximate quantiles of ``key``."""
+def bucket_splits(df: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS,
+                  isolate_heavy: bool = False) -> list[float]:
+    """Strictly increasing split points from approximate quantiles of ``key``.
+
+    With ``isolate_heavy`` a value returned for two or more quantiles (one
+    value holding a large share of rows) also gets a split just above it, so
+    it fills a bucket of its own.
+    """
     probs = [i / buckets for i in range(1, buckets)]
     raw = df.select(F.col(key).cast("double").alias("_k")).approxQuantile(
         "_k", probs, 1.0 / (4 * buckets)
     )
-    inner = sorted({v for v in raw if v is not None and math.isfinite(v)})
-    return [-math.inf, *inner, math.inf]
+    values = [v for v in raw if v is not None and math.isfinite(v)]
+    inner = set(values)
+    if isolate_heavy:
+        inner |= {math.nextafter(v, math.inf) for v in values if values.count(v) > 1}
+    return [-math.inf, *sorted(v for v in inner if math.isfinite(v)), math.inf]
 
 
 def running_totals(

@@ -165,3 +165,14 @@ def test_cross_validation_scores_every_row_once(spark):
     assert len(fits) == 10 and all(f.terms == MODEL_FEATURES for f in fits)
     summary = model_jobs.cv_auc_summary(spark, folder).first()
     assert 0 <= summary.mean_auc <= 1 and summary.std_auc >= 0
+
+
+def test_approx_auc_with_a_heavy_tied_score(spark):
+    rnd = random.Random(5)
+    # Half the rows share one score; positives are rare, as for top users.
+    pairs = [(0.01, int(rnd.random() < 0.01)) for _ in range(3000)]
+    pairs += [(rnd.random(), int(rnd.random() < 0.03)) for _ in range(3000)]
+    df = _scored(spark, pairs)
+    exact = ev.curve_auc(ev.roc_segments(df)).first()["auc"]
+    assert exact == pytest.approx(brute_auc(pairs))
+    assert abs(ev.approx_auc(df).first()["auc"] - exact) <= 0.005
