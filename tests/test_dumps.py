@@ -100,3 +100,19 @@ def test_edge_lines(spark):
     assert signed[2].Score == -3 and signed[2].OwnerUserId == -1
     bad = [r.line_no for r in dumps.quarantine_lines(lines, "post_lines").collect()]
     assert sorted(bad) == [6, 7, 8]
+
+
+def test_raw_dump_files_round_trip(spark, scratch_dir):
+    # A made-up two-file dump written to disk, read back as lines and as XML rows.
+    first = ['<?xml version="1.0" encoding="utf-8"?>', "<users>",
+             '  <row Id="1" Reputation="10" CreationDate="2014-03-01T08:30:00.250" DisplayName="A &amp; B" />']
+    second = ['  <row Id="2" Reputation="20" CreationDate="2015-03-01T08:30:00.000" DisplayName=" ß " />', "</users>"]
+    for name, lines in (("Users-000.xml", first), ("Users-001.xml", second)):
+        with open(f"{scratch_dir}/{name}", "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+    lines = dumps.read_dump_lines(spark, scratch_dir)
+    assert lines.count() == 5
+    users = {r.Id: r for r in dumps.parse_users(lines).collect()}
+    assert users[1].DisplayName == "A & B" and users[2].DisplayName == " ß " and users[2].Reputation == 20
+    xml = dumps.read_xml_rows(spark, f"{scratch_dir}/Users-000.xml", "_Id long, _DisplayName string").collect()
+    assert [(r._Id, r._DisplayName) for r in xml] == [(1, "A & B")]
