@@ -106,7 +106,8 @@ def last_token_integer(text: Column) -> Column:
     return as_integer(token)
 
 
-def _drop_all_null(df: DataFrame) -> DataFrame:
+def drop_empty_rows(df: DataFrame) -> DataFrame:
+    """Rows with at least one non-NULL column (drops framing lines that parse to nothing)."""
     return df.dropna(how="all")
 
 
@@ -122,7 +123,7 @@ def parse_posts(lines: DataFrame, signed: bool = False) -> DataFrame:
         clean_escaped_body(text_attribute(v, "Body")).alias("_body"),
     )
     length, ratio = body_metrics(F.col("_body"))
-    return _drop_all_null(parsed.select(*parsed.columns[:-1], length, ratio))
+    return drop_empty_rows(parsed.select(*parsed.columns[:-1], length, ratio))
 
 
 def parse_votes(lines: DataFrame) -> DataFrame:
@@ -131,7 +132,7 @@ def parse_votes(lines: DataFrame) -> DataFrame:
         as_timestamp(text_attribute(v, "CreationDate")).alias("CreationDate"),
         *[int_attribute(v, n).alias(n) for n in VOTE_INTEGERS],
     )
-    return _drop_all_null(parsed)
+    return drop_empty_rows(parsed)
 
 
 def _attributes(lines: DataFrame) -> DataFrame:
