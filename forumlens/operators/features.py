@@ -301,8 +301,8 @@ def relabel(features: DataFrame, threshold) -> DataFrame:
 
 
 
-# --------------------------------------------------------------------------- reference SQL
-# DuckDB SQL over views named after the tables; tests compare the operators with it.
+# --------------------------------------------------------------------------- SQL of the expected result
+# DuckDB SQL stating the expected result, over views named after the tables; tests compare with it.
 
 _CLEAN_BODY_SQL = (
     "replace(replace(replace(replace(replace(Body, '<', ''), 'p>', ''), '>', ''), chr(10), ''), "

@@ -54,8 +54,8 @@ def distinct_by_id(df: DataFrame, key: str = "Id") -> DataFrame:
     return df.dropDuplicates([key])
 
 
-# --------------------------------------------------------------------------- reference SQL
-# DuckDB SQL over views named after the tables; tests compare the operators with it.
+# --------------------------------------------------------------------------- SQL of the expected result
+# DuckDB SQL stating the expected result, over views named after the tables; tests compare with it.
 
 CURRENT_POSTS_SQL = """
 SELECT * EXCLUDE (rn) FROM (

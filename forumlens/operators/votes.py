@@ -110,7 +110,7 @@ def upvote_decay(shares: DataFrame, max_day: int = MAX_DAY) -> DataFrame:
     )
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- SQL of the expected result
 
 _UPVOTE_LAGS_CTE = f"""
 WITH p AS ({CURRENT_POSTS_SQL}),

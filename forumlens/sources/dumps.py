@@ -179,7 +179,7 @@ def one_row_per_id(df: DataFrame, order: list[str]) -> DataFrame:
     return latest_by_id(clean, order)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- SQL of the expected result
 # DuckDB SQL over the line tables; tests compare the parsers with it.
 
 DUMP_ROW_LINES_SQL = r"""

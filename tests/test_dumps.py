@@ -22,7 +22,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, scale, name, job, sql, key):
+def test_matches_result_sql(spark, scale, name, job, sql, key):
     folder = sf_dir(scale)
     assert_frames_match(job(spark, folder), duck_query(sql, folder), key=key)
 
