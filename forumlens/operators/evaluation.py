@@ -53,8 +53,12 @@ def roc_curve(scored: DataFrame, score: str = "score", label: str = "label",
 
     The top score's row also emits the origin, so the curve is one pass.
     """
+    return curve_points(roc_segments(scored, score, label, by), by)
+
+
+def curve_points(seg: DataFrame, by: list[str] = ()) -> DataFrame:
+    """Curve points (origin included) from the segments of :func:`roc_segments`."""
     by = list(by)
-    seg = roc_segments(scored, score, label, by)
     point = F.struct(F.col("threshold"), F.col("fpr"), F.col("tpr"))
     origin = F.struct(
         F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr")

@@ -236,7 +236,7 @@ def fold_fits(data: DataFrame, columns: list[str], label: str, k: int, intercept
     def one(f: int) -> LogitFit:
         return fit_coefficients(data.where(F.col("fold") != f), columns, label, intercept)
 
-    with ThreadPoolExecutor(max_workers=min(k, 4)) as pool:
+    with ThreadPoolExecutor(max_workers=k) as pool:
         return list(pool.map(one, range(k)))
 
 

@@ -8,6 +8,7 @@ folds) read stored columns instead of recomputing joins.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,8 +140,8 @@ def roc_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.roc_band(interpolated_fold_roc(spark, data_dir))
 
 
-def cv_summary(spark: SparkSession, cv_scores: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, tuple]:
-    """Fold areas, grid curves, mean curve and (mean_auc, std_auc) of held-out scores.
+def cv_summary(spark: SparkSession, cv_scores: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, tuple]:
+    """Fold curves, fold areas, grid curves, mean curve and (mean_auc, std_auc) of held-out scores.
 
     The fold curves (a quantile pass and a windowed pass) are computed once
     and read by the area, the grid and the mean curve.
@@ -151,7 +152,7 @@ def cv_summary(spark: SparkSession, cv_scores: DataFrame) -> tuple[DataFrame, Da
     mean = ev.mean_roc(grid)
     mean_auc = ev.mean_curve_auc(mean).first()["mean_auc"]
     std_auc = ev.fold_auc_spread(aucs).first()["std_auc"]
-    return aucs, grid, mean, (mean_auc, std_auc)
+    return ev.curve_points(seg, by=["fold"]), aucs, grid, mean, (mean_auc, std_auc)
 
 
 def cv_auc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,19 +161,32 @@ def cv_auc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_top_user_model(spark: SparkSession, features: DataFrame, prefix: str = "") -> DataFrame:
-    """Scale, fit with intercept, score in-sample and cross-validate; write every report table."""
+    """Scale, fit with intercept, score in-sample and cross-validate; write every report table.
+
+    The in-sample branch and the cross-validation branch share only the
+    stored scaled rows, so they run as concurrent Spark jobs.
+    """
     scaled = write_table(scaled_frame(features), table_path(spark, prefix + "scaled_model_frame"))
-    fit = in_sample_fit(scaled)
-    write_table(_coefficients_frame(spark, fit), table_path(spark, prefix + "logit_coefficients"))
-    stats = spark.createDataFrame([m.fit_statistics_row(fit, len(MODEL_FEATURES))], m.FIT_STATISTICS_SCHEMA)
-    write_table(stats, table_path(spark, prefix + "logit_fit_statistics"))
-    in_auc = ev.curve_auc(ev.roc_segments(scores_of(scaled, fit), "score", LABEL)).first()["auc"]
-    cv, _ = cross_validate(spark, scaled, intercept=False)
-    aucs, grid, mean, (mean_auc, std_auc) = cv_summary(spark, cv)
-    write_table(ev.roc_curve(cv, "score", "label", by=["fold"]), table_path(spark, prefix + "fold_roc_curves"))
-    write_table(aucs, table_path(spark, prefix + "fold_auc"))
-    write_table(grid, table_path(spark, prefix + "interpolated_fold_roc"))
-    write_table(mean, table_path(spark, prefix + "mean_roc"))
+
+    def in_sample() -> float:
+        fit = in_sample_fit(scaled)
+        write_table(_coefficients_frame(spark, fit), table_path(spark, prefix + "logit_coefficients"))
+        stats = spark.createDataFrame([m.fit_statistics_row(fit, len(MODEL_FEATURES))], m.FIT_STATISTICS_SCHEMA)
+        write_table(stats, table_path(spark, prefix + "logit_fit_statistics"))
+        return ev.curve_auc(ev.roc_segments(scores_of(scaled, fit), "score", LABEL)).first()["auc"]
+
+    def validated() -> tuple:
+        cv, _ = cross_validate(spark, scaled, intercept=False)
+        curves, aucs, grid, mean, summary = cv_summary(spark, cv)
+        tables = [("fold_roc_curves", curves), ("fold_auc", aucs),
+                  ("interpolated_fold_roc", grid), ("mean_roc", mean)]
+        with ThreadPoolExecutor(max_workers=len(tables)) as writers:
+            list(writers.map(lambda t: write_table(t[1], table_path(spark, prefix + t[0])), tables))
+        return summary
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        in_future, cv_future = pool.submit(in_sample), pool.submit(validated)
+        in_auc, (mean_auc, std_auc) = in_future.result(), cv_future.result()
     rows = [("in_sample_auc", in_auc), ("cv_mean_auc", mean_auc), ("cv_std_auc", std_auc)]
     rows = [(k, float(v) if v is not None else math.nan) for k, v in rows]
     return spark.createDataFrame(rows, "metric string, value double")
