@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,13 +70,17 @@ def extract_all_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     Every table is written as a new committed version, so a rerun after a
     stop part way leaves complete tables and never doubles rows.
     """
-    written = {
-        "posts": ingest_posts_dump(spark, data_dir),
-        "users": ingest_users_dump(spark, data_dir),
-        "badges": ingest_badges_dump(spark, data_dir),
-        "votes": ingest_votes_dump(spark, data_dir),
-        "quarantine": quarantine_bad_dump_lines(spark, data_dir),
+    steps = {
+        "posts": ingest_posts_dump,
+        "users": ingest_users_dump,
+        "badges": ingest_badges_dump,
+        "votes": ingest_votes_dump,
+        "quarantine": quarantine_bad_dump_lines,
     }
+    # The five writes are independent Spark jobs; submitting them together keeps executors busy.
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = {name: pool.submit(step, spark, data_dir) for name, step in steps.items()}
+        written = {name: f.result() for name, f in futures.items()}
     counts = [df.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows")) for name, df in written.items()]
     return reduce(DataFrame.unionByName, counts)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,21 +69,36 @@ def full_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from forumlens.plans import distribution_jobs, ingest_jobs, model_jobs, votes_jobs
 
-    extracted = ingest_jobs.extract_all_dumps(spark, data_dir)
-    features = model_jobs.stored_features(spark, data_dir)
+    def written(name: str, job) -> DataFrame:
+        return write_table(job(spark, data_dir), table_path(spark, name))
+
+    def features_and_model() -> tuple[DataFrame, DataFrame]:
+        features = model_jobs.stored_features(spark, data_dir)
+        model = write_table(model_jobs.run_top_user_model(spark, features), table_path(spark, "top_user_model"))
+        return features, model
+
+    # Extraction, decay, distribution and the feature-and-model chain share no
+    # intermediate results, so they run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        chain = pool.submit(features_and_model)
+        others = {
+            name: pool.submit(written, name, job)
+            for name, job in [
+                ("extract_all_dumps", ingest_jobs.extract_all_dumps),
+                ("upvote_decay", votes_jobs.upvote_decay),
+                ("reputation_histogram", distribution_jobs.reputation_histogram),
+                ("reputation_density", distribution_jobs.reputation_density),
+            ]
+        }
+        features, model = chain.result()
+        done = {name: f.result() for name, f in others.items()}
     results = {
-        "extract_all_dumps": write_table(extracted, table_path(spark, "extract_all_dumps")),
+        "extract_all_dumps": done["extract_all_dumps"],
         "user_features": features,
-        "upvote_decay": write_table(votes_jobs.upvote_decay(spark, data_dir), table_path(spark, "upvote_decay")),
-        "reputation_histogram": write_table(
-            distribution_jobs.reputation_histogram(spark, data_dir), table_path(spark, "reputation_histogram")
-        ),
-        "reputation_density": write_table(
-            distribution_jobs.reputation_density(spark, data_dir), table_path(spark, "reputation_density")
-        ),
-        "top_user_model": write_table(
-            model_jobs.run_top_user_model(spark, features), table_path(spark, "top_user_model")
-        ),
+        "upvote_decay": done["upvote_decay"],
+        "reputation_histogram": done["reputation_histogram"],
+        "reputation_density": done["reputation_density"],
+        "top_user_model": model,
     }
     counts = [df.agg(F.lit(name).alias("output"), F.count("*").alias("rows")) for name, df in results.items()]
     return reduce(DataFrame.unionByName, counts)

@@ -28,8 +28,12 @@ def run_key(job: str, source: str) -> str:
 
 
 def job_paths(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    """(result root, checkpoint folder) of a streaming job for a given source."""
-    key = run_key(job, source)
+    """(result root, checkpoint folder) of a streaming job for a given source.
+
+    The key covers the output folder too, so a checkpoint never claims
+    progress for results that live somewhere else.
+    """
+    key = run_key(job, f"{source}|{output_root(spark)}")
     return f"{output_root(spark)}/{key}", f"{checkpoint_root(spark)}/forumlens-streams/{key}"
 
 

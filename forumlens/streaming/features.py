@@ -75,6 +75,14 @@ def start_user_features(posts: DataFrame, reputation: DataFrame, state_table: st
                         checkpoint: str, available_now: bool = True) -> StreamingQuery:
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # The batch feeds the state merge and the affected-owner search; parse it once.
+        batch = batch.persist()
+        try:
+            _apply(spark, batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _apply(spark, batch: DataFrame, batch_id: int) -> None:
         before = previous(spark, state_table, batch_id, STATE_SCHEMA)
         done = store.committed_version(spark, state_table, batch_id)
         if done is not None:
@@ -82,11 +90,14 @@ def start_user_features(posts: DataFrame, reputation: DataFrame, state_table: st
         else:
             after = commit(merge_versions(before, batch), state_table, batch_id)
         touched = batch.select("Id").distinct()
-        owners = affected_owners(before, after, touched)
-        fresh = features_of(owners, after, reputation)
-        stored = previous(spark, features_table, batch_id, schemas.FEATURES)
-        kept = stored.join(owners.withColumnRenamed("OwnerUserId", "Id"), "Id", "left_anti")
-        commit(kept.unionByName(fresh), features_table, batch_id)
+        owners = affected_owners(before, after, touched).persist()
+        try:
+            fresh = features_of(owners, after, reputation)
+            stored = previous(spark, features_table, batch_id, schemas.FEATURES)
+            kept = stored.join(owners.withColumnRenamed("OwnerUserId", "Id"), "Id", "left_anti")
+            commit(kept.unionByName(fresh), features_table, batch_id)
+        finally:
+            owners.unpersist()
 
     writer = post_versions(posts).writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
