@@ -87,9 +87,15 @@ def int_attribute(line: Column, name: str, signed: bool = False) -> Column:
 
 
 def text_attribute(line: Column, name: str) -> Column:
-    """Shortest text between `` Name="`` and ``" ``; NULL when absent (empty stays empty)."""
-    pattern = f'(?s) {name}="(.*?)" '
-    return F.when(line.rlike(pattern), F.regexp_extract(line, pattern, 1))
+    """Shortest text between `` Name="`` and ``" ``; NULL when absent (empty stays empty).
+
+    One regex scan: the whole match is never empty when the attribute is
+    there, and the value is the match without its fixed prefix and suffix.
+    """
+    prefix = f' {name}="'
+    whole = F.regexp_extract(line, f'(?s) {name}="(.*?)" ', 0)
+    inner = F.substr(whole, F.lit(len(prefix) + 1), F.length(whole) - len(prefix) - 2)
+    return F.when(whole != "", inner)
 
 
 def as_timestamp(text: Column) -> Column:
