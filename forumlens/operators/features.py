@@ -227,6 +227,27 @@ def average_response_time(activity: DataFrame) -> DataFrame:
     )
 
 
+#: Probabilities reported by :func:`response_time_quantiles`.
+DELAY_PROBABILITIES = [0.1, 0.25, 0.5, 0.75, 0.9]
+
+
+def response_time_quantiles(activity: DataFrame, probs: list[float] = DELAY_PROBABILITIES) -> DataFrame:
+    """Exact quantiles (linear interpolation) of the signed delay, in seconds, from a
+    question to each of its answers: how skewed the mean-delay feature is."""
+    from forumlens.operators.running import exact_quantiles
+
+    delays = answer_response_times(activity).select(
+        (F.col("response_time") / F.lit(1e6)).alias("seconds")
+    )
+    q = exact_quantiles(delays, "seconds", probs)
+    stacked = F.explode(
+        F.array(*[F.struct(F.lit(p).alias("p"), F.col(f"q{i}").alias("s")) for i, p in enumerate(probs)])
+    )
+    return q.select(stacked.alias("x")).select(
+        F.col("x.p").alias("probability"), F.col("x.s").alias("delay_seconds")
+    )
+
+
 # --------------------------------------------------------------------------- labelled table
 
 
@@ -406,3 +427,14 @@ SELECT quantile_cont(Reputation, 0.99) AS threshold,
          AS users_at_or_above
 FROM filled
 """
+
+#: Quantiles of the per-answer delay in seconds.
+RESPONSE_TIME_QUANTILES_SQL = f"""
+WITH m AS ({POST_METRICS_SQL}),
+d AS (SELECT date_diff('microsecond', q.CreationDate, a.CreationDate) / 1e6 AS s
+      FROM m a JOIN m q ON a.ParentId = q.Id WHERE a.PostTypeId = 2 AND q.PostTypeId = 1)
+SELECT unnest([0.1, 0.25, 0.5, 0.75, 0.9]) AS probability,
+       unnest([quantile_cont(s, 0.1), quantile_cont(s, 0.25), quantile_cont(s, 0.5),
+               quantile_cont(s, 0.75), quantile_cont(s, 0.9)]) AS delay_seconds
+FROM d
+"""

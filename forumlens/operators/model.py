@@ -62,6 +62,7 @@ class LogitFit:
     log_likelihood: float = float("nan")
     converged: bool = False
     intercept: bool = True
+    iterations: int = 0
 
     def linear_predictor(self, columns: list[str]) -> Column:
         """intercept + Σ coefficient · column, with the estimates as literals."""
@@ -101,7 +102,7 @@ def fit_coefficients(df: DataFrame, columns: list[str], label: str, intercept: b
     coef = ([float(model.intercept)] if intercept else []) + [float(x) for x in model.coefficients]
     iterations = model.summary.numIterations
     ok = iterations < MAX_ITER and all(math.isfinite(x) for x in coef)
-    return LogitFit(terms, coef, converged=ok, intercept=intercept)
+    return LogitFit(terms, coef, converged=ok, intercept=intercept, iterations=int(iterations))
 
 
 def _information(df: DataFrame, fit: LogitFit, columns: list[str], label: str):
@@ -259,3 +260,46 @@ def score_held_out(data: DataFrame, coefs: DataFrame, columns: list[str], label:
     return joined.select(
         "Id", "fold", F.col(label).cast("int").alias("label"), probability(eta).alias("score")
     )
+
+
+FOLD_FIT_STATISTICS_SCHEMA = (
+    "fold int, train_rows bigint, train_positives bigint, iterations int, "
+    "log_likelihood double, converged boolean"
+)
+
+
+def fold_fit_statistics(data: DataFrame, fits: list[LogitFit], columns: list[str], label: str) -> list[tuple]:
+    """Training-set size, positives, iterations, log-likelihood and convergence of each fold fit.
+
+    One aggregation: every row evaluates the log-likelihood under all k
+    coefficient vectors (literal expressions), summed per fold; the training
+    value of fit f is the sum over the other folds.
+    """
+    def log_lik(fit: LogitFit) -> Column:
+        eta = fit.linear_predictor(columns)
+        softplus = F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta)))
+        return F.col(label).cast("double") * eta - softplus
+
+    k = len(fits)
+    per_fold = data.groupBy("fold").agg(
+        F.count("*").alias("n"),
+        F.sum(F.col(label).cast("long")).alias("pos"),
+        *[F.sum(log_lik(fit)).alias(f"ll{f}") for f, fit in enumerate(fits)],
+    ).collect()
+    by_fold = {r["fold"]: r for r in per_fold}
+    total_n = sum(r["n"] for r in per_fold)
+    total_pos = sum(r["pos"] or 0 for r in per_fold)
+    rows = []
+    for f, fit in enumerate(fits):
+        own = by_fold.get(f)
+        ll = sum(r[f"ll{f}"] for g, r in by_fold.items() if g != f)
+        rows.append((
+            f,
+            total_n - (own["n"] if own else 0),
+            total_pos - ((own["pos"] or 0) if own else 0),
+            fit.iterations,
+            float(ll) if fit.converged else float("nan"),
+            fit.converged,
+        ))
+    assert len(rows) == k
+    return rows

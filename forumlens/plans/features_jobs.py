@@ -93,3 +93,9 @@ def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_features_total_response_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     return compute_user_features(spark, data_dir, wrap_days=False)
 
+
+
+def response_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantiles of the per-answer delay from question to answer, in seconds."""
+    activity, _ = _activity(spark, data_dir)
+    return feat.response_time_quantiles(activity)

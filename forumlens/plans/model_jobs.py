@@ -85,17 +85,22 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.stratified_folds(features.select("Id", LABEL), LABEL, FOLDS, "Id")
 
 
-def cross_validate(spark: SparkSession, scaled: DataFrame, intercept: bool = False):
-    """Held-out scores of k stratified folds and the k fits.
+def folded_frame(spark: SparkSession, scaled: DataFrame) -> DataFrame:
+    """The scaled rows with their stratified fold, written once and read back.
 
-    The scaled rows with their fold are written once and read back, so the k
-    concurrent fits scan stored columns and an executor loss costs a re-read.
+    The k concurrent fits then scan stored columns, and an executor loss
+    costs a re-read rather than a recomputation of the folds.
     """
     folds = ev.stratified_folds(scaled.select("Id", LABEL), LABEL, FOLDS, "Id")
-    data = write_table(
+    return write_table(
         scaled.join(folds.select("Id", "fold"), "Id", "inner"),
         table_path(spark, "model_frame_with_folds"),
     )
+
+
+def cross_validate(spark: SparkSession, scaled: DataFrame, intercept: bool = False):
+    """Held-out scores of k stratified folds and the k fits."""
+    data = folded_frame(spark, scaled)
     fits = m.fold_fits(data, MODEL_FEATURES, LABEL, FOLDS, intercept)
     coefs = m.coefficient_table(spark, fits, MODEL_FEATURES)
     return m.score_held_out(data, coefs, MODEL_FEATURES, LABEL), fits
@@ -115,6 +120,15 @@ def fold_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "fold int, term string, coef double")
 
 
+def fold_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fold of the no-intercept cross-validation: training rows, positives,
+    IRLS iterations, training log-likelihood and whether a finite maximum was reached."""
+    data = folded_frame(spark, scaled_model_frame(spark, data_dir))
+    fits = m.fold_fits(data, MODEL_FEATURES, LABEL, FOLDS, intercept=False)
+    rows = m.fold_fit_statistics(data, fits, MODEL_FEATURES, LABEL)
+    return spark.createDataFrame(rows, m.FOLD_FIT_STATISTICS_SCHEMA)
+
+
 def _cv_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_val_scores(spark, data_dir)
 

@@ -26,6 +26,7 @@ CASES = [
     ("response_times", jobs.answer_response_times, feat.ANSWER_RESPONSE_TIMES_SQL, ["AnswerId"]),
     ("asker_reputation", jobs.asker_reputation_per_answer,
      feat.ASKER_REPUTATION_PER_ANSWER_SQL, ["AnswerId"]),
+    ("delay_quantiles", jobs.response_time_quantiles, feat.RESPONSE_TIME_QUANTILES_SQL, ["probability"]),
 ]
 
 

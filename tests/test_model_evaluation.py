@@ -176,3 +176,16 @@ def test_approx_auc_with_a_heavy_tied_score(spark):
     exact = ev.curve_auc(ev.roc_segments(df)).first()["auc"]
     assert exact == pytest.approx(brute_auc(pairs))
     assert abs(ev.approx_auc(df).first()["auc"] - exact) <= 0.005
+
+
+def test_fold_fit_statistics_match_newton_solver(spark):
+    folder = sf_dir("sf0.01")
+    stats = {r.fold: r for r in model_jobs.fold_fit_statistics(spark, folder).collect()}
+    data = model_jobs.folded_frame(spark, model_jobs.scaled_model_frame(spark, folder)).toPandas()
+    assert sorted(stats) == list(range(10))
+    for f, row in stats.items():
+        train = data[data.fold != f]
+        assert row.train_rows == len(train) and row.train_positives == int(train.top_user.sum())
+        if row.converged:
+            _, _, ll = newton_logit(train[MODEL_FEATURES].to_numpy(), train.top_user.to_numpy().astype(float))
+            assert row.log_likelihood == pytest.approx(ll, rel=1e-6)

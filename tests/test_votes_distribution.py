@@ -23,6 +23,8 @@ CASES = [
     ("density", djobs.reputation_density, dist.REPUTATION_DENSITY_SQL, ["i"]),
     ("percentile", djobs.reputation_percentile, feat.REPUTATION_PERCENTILE_SQL, None),
     ("derived", djobs.user_features_derived_threshold, feat.USER_FEATURES_DERIVED_THRESHOLD_SQL, ["Id"]),
+    ("posting_histogram", djobs.reputation_histogram_posting_users,
+     dist.REPUTATION_HISTOGRAM_POSTING_USERS_SQL, ["bin"]),
 ]
 
 
