@@ -31,6 +31,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def list_versions(spark: SparkSession, path: str) -> list[Version]:
     fs, hpath, jvm = _fs(spark, path)
     if not fs.exists(hpath):

@@ -12,13 +12,18 @@ from forumlens.sources import store
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder`` (``<name>.parquet`` or ``<name>/``).
+    """Stream the Parquet files of table ``name`` in ``folder``.
 
-    New files that land under the same name are picked up by later micro-batches.
+    A folder ``<folder>/<name>/`` is streamed whole (files as Spark writes
+    them); otherwise the files ``<folder>/<name>*.parquet`` are. New files
+    that arrive are picked up by later micro-batches.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    own_folder = f"{folder.rstrip('/')}/{name}"
+    if store.is_directory(spark, own_folder):
+        return reader.option("recursiveFileLookup", "true").parquet(own_folder)
     return reader.option("pathGlobFilter", f"{name}*.parquet").option("recursiveFileLookup", "true").parquet(folder)
 
 

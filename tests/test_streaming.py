@@ -74,3 +74,52 @@ def test_post_dump_stream_in_any_file_order(spark, scratch_dir):
     jobs.run_post_dump_ingest(spark, scratch_dir)
     got = jobs.run_post_dump_ingest(spark, scratch_dir)
     assert_frames_match(got, _expected(dumps.INGEST_POSTS_SQL, src))
+
+
+def _post(id_, type_, parent, owner, created, body="<p>a b</p>"):
+    from datetime import datetime
+
+    t = datetime.fromisoformat(created)
+    return (id_, type_, None, parent, t, 1, None, body, owner, t, None, None, None, 0, None)
+
+
+def test_answer_before_its_question_is_matched_later(spark, scratch_dir):
+    from forumlens import schemas
+
+    # Made-up posts: the answer (and a later version of it) arrives before its question.
+    users = spark.createDataFrame(
+        [(1, 3000, None, "asker", None, None, 0, 0, 0, None), (2, 10, None, "answerer", None, None, 0, 0, 0, None)],
+        "Id long, Reputation int, CreationDate timestamp_ntz, DisplayName string, "
+        "LastAccessDate timestamp_ntz, Location string, Views int, UpVotes int, DownVotes int, AccountId long",
+    )
+    _single_file(users, os.path.join(scratch_dir, "users.parquet"))
+    batches = [
+        [_post(20, 2, 10, 2, "2020-01-01 12:00:00")],
+        [_post(10, 1, None, 1, "2020-01-01 10:00:00")],
+    ]
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, schemas.POSTS)
+        _single_file(df, os.path.join(scratch_dir, f"posts-{i:03d}.parquet"))
+        got = {r.Id: r for r in jobs.run_user_features(spark, scratch_dir).collect()}
+    assert got[2].Answer_Counts == 1 and got[2].Average_Response_Time == 7200.0
+    assert got[2].Average_OP_Reputation == 3000.0
+    assert got[1].Question_Counts == 1 and got[1].Answer_Counts == 0
+
+
+def _single_file(df, path: str) -> None:
+    """Write a small frame as one Parquet file at ``path`` (Spark writes a folder; copy its part)."""
+    import glob
+    import shutil
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="forumlens-part-")
+    df.coalesce(1).write.parquet(folder + "/t")
+    shutil.copy(glob.glob(folder + "/t/part-*.parquet")[0], path)
+
+
+def test_stream_reads_a_table_folder(spark, scratch_dir):
+    src = sf_dir("sf0.01")
+    os.makedirs(os.path.join(scratch_dir, "post_lines"))
+    _chunks(f"{src}/post_lines.parquet", os.path.join(scratch_dir, "post_lines"), "part", 2, [0, 1])
+    got = jobs.run_post_dump_ingest(spark, scratch_dir)
+    assert_frames_match(got, _expected(dumps.INGEST_POSTS_SQL, src))
