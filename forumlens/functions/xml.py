@@ -35,11 +35,11 @@ def _decode_piece(piece: Column) -> Column:
         value = F.concat(F.lit(char), rest)
         out = F.when(hit, value) if out is None else out.when(hit, value)
     out = out.when(
-        (hexa != "") & (F.conv(hexa, 16, 10).cast("long") <= 0x10FFFF),
+        (hexa != "") & (F.conv(hexa, 16, 10).try_cast("long") <= 0x10FFFF),
         F.concat(_code_point(hexa), F.substr(piece, F.length(hexa) + 5)),
     )
     out = out.when(
-        (dec != "") & (dec.cast("long") <= 0x10FFFF),
+        (dec != "") & (dec.try_cast("long") <= 0x10FFFF),
         F.concat(_code_point(F.conv(dec, 10, 16)), F.substr(piece, F.length(dec) + 4)),
     )
     return out.otherwise(piece)

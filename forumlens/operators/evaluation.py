@@ -10,10 +10,11 @@ plain aggregation and the grid resampling a bounded explode, with no global
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumlens.operators.running import running_totals
+from forumlens.operators.running import bucket_splits, running_totals
 
 #: Points of the common false-positive-rate grid.
 GRID_POINTS = 100
@@ -177,9 +178,6 @@ def approx_auc(scored: DataFrame, score: str = "score", label: str = "label",
     one sketch pass and one small aggregation, whatever the number of
     distinct scores.
     """
-    from forumlens.operators.running import bucket_splits
-    from pyspark.ml.feature import Bucketizer
-
     splits = bucket_splits(scored, score, bins, isolate_heavy=True)
     b = Bucketizer(splits=splits, inputCol="_s", outputCol="_bin", handleInvalid="keep").transform(
         scored.select(F.col(score).cast("double").alias("_s"), F.col(label).alias("_y"))
