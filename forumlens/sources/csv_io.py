@@ -10,6 +10,7 @@ microseconds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forumlens.sources.store import latest_version, write_version
 
@@ -39,12 +40,36 @@ def write_csv(df: DataFrame, path: str) -> str:
     return write_version(df, path, fmt="csv", options=CSV_OPTIONS)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a CSV folder (or the newest version under a versioned path) with a declared schema."""
+def read_csv(spark: SparkSession, path: str, schema: str, integers_from_floats: bool = False) -> DataFrame:
+    """Read a CSV folder (or the newest version under a versioned path) with a declared schema.
+
+    ``integers_from_floats`` accepts integer columns written as ``12.0``, as
+    tools that store integers with gaps as floats do: such columns are read
+    as decimals and kept when whole, NULL otherwise.
+    """
     v = latest_version(spark, path)
     folder = v.path if v is not None else path
+    if integers_from_floats:
+        return _read_integers_from_floats(spark, folder, schema)
     reader = spark.read.schema(schema)
     for k, val in CSV_OPTIONS.items():
         if k not in ("emptyValue", "nullValue"):
             reader = reader.option(k, val)
     return reader.option("nullValue", NULL_MARKER).option("emptyValue", "").csv(folder)
+
+
+def _read_integers_from_floats(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    declared = spark.createDataFrame([], schema).schema
+    integral = {"bigint", "int", "smallint", "tinyint"}
+    loose = ", ".join(
+        f"`{f.name}` {'decimal(38,6)' if f.dataType.simpleString() in integral else f.dataType.simpleString()}"
+        for f in declared.fields
+    )
+    raw = read_csv(spark, folder, loose)
+    cols = []
+    for f in declared.fields:
+        c = F.col(f.name)
+        if f.dataType.simpleString() in integral:
+            c = F.when(c == F.floor(c), c.try_cast(f.dataType.simpleString()))
+        cols.append(c.alias(f.name))
+    return raw.select(*cols)

@@ -70,3 +70,15 @@ def test_distinct_rows_per_id_is_exact_under_hash_ties(spark):
     df = spark.createDataFrame(rows, "Id long, a long, b long")
     got = {r.Id: (r.rows, r.distinct_rows) for r in integrity.distinct_rows_per_id(df).collect()}
     assert got == {1: (2, 2), 2: (3, 1), 3: (2, 2), 4: (1, 1)}
+
+
+def test_csv_with_integers_written_as_floats(spark, scratch_dir):
+    from forumlens.sources.csv_io import read_csv
+
+    # A made-up export in the style of float-typed integer columns with gaps.
+    with open(f"{scratch_dir}/users.csv", "w", encoding="utf-8") as f:
+        f.write("Id,Reputation,DisplayName\n1.0,2579.0,Ann\n2.0,,Bo\n3.0,12.5,Cy\n")
+    got = read_csv(spark, scratch_dir, "Id bigint, Reputation bigint, DisplayName string", integers_from_floats=True)
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 2579, "Ann"), (2, None, "Bo"), (3, None, "Cy")]
+    plain = read_csv(spark, scratch_dir, "Id bigint, Reputation bigint, DisplayName string")
+    assert [r.Id for r in plain.collect()] == [None, None, None]
