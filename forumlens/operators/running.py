@@ -22,6 +22,13 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 200
 
 
+def default_buckets(df: DataFrame) -> int:
+    """At least one bucket per shuffle partition the session is sized for (200 at minimum),
+    so each bucket's windowed sort stays a modest task as the cluster grows."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(DEFAULT_BUCKETS, partitions)
+
+
 def bucket_splits(df: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS,
                   isolate_heavy: bool = False) -> list[float]:
     """Strictly increasing split points from approximate quantiles of ``key``.
@@ -46,7 +53,7 @@ def running_totals(
     key: str,
     weights: list[str],
     by: list[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``<w>_before``, ``<w>_through`` and ``<w>_total`` for every weight ``w``.
 
@@ -54,6 +61,7 @@ def running_totals(
     ``_through`` adds the row itself and ``_total`` covers the whole group.
     """
     by = list(by)
+    buckets = buckets or default_buckets(df)
     groups = by or ["_group"]
     base = df if by else df.withColumn("_group", F.lit(0))
     bucketizer = Bucketizer(
