@@ -83,11 +83,13 @@ def integrity_report(posts: DataFrame, users: DataFrame, votes: DataFrame, badge
     owned = current.where(F.col("OwnerUserId").isNotNull())
     unknown_owner = owned.join(user_ids, owned.OwnerUserId == user_ids.Id, "left_anti")
 
-    vote_rows = votes.agg(F.count("*").alias("rows"), F.count_distinct("Id").alias("ids"))
-    vote_repeats = vote_rows.select((F.col("rows") - F.col("ids")).alias("n"))
-    per_day = distinct_by_id(votes.select("Id", "PostId", "CreationDate")).groupBy(
-        "PostId", F.to_date("CreationDate").alias("VoteDay")
-    ).agg(F.count("*").alias("c"))
+    # One shuffle of the largest table: the distinct votes serve the repeat count and the post checks.
+    distinct_votes = materialize(distinct_by_id(votes.select("Id", "PostId", "CreationDate")))
+    per_day = distinct_votes.groupBy("PostId", F.to_date("CreationDate").alias("VoteDay")).agg(
+        F.count("*").alias("c")
+    )
+    signed = votes.select(F.lit(1).alias("x")).unionByName(distinct_votes.select(F.lit(-1).alias("x")))
+    vote_repeats = signed.agg(F.sum("x").alias("n"))
     post_days = current.select(F.col("Id").alias("PId"), F.to_date("CreationDate").alias("PostDay"))
     missing = per_day.join(post_days, per_day.PostId == post_days.PId, "left_anti").agg(F.sum("c").alias("n"))
     before = (
