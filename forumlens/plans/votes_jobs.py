@@ -6,12 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forumlens.config import table_path
 from forumlens.operators import votes as v
-from forumlens.sources.store import write_table
+from forumlens.sources.store import materialize, write_table
 from forumlens.sources.tables import read_table
 
 
 def _inputs(spark: SparkSession, data_dir: str):
-    return read_table(spark, data_dir, "votes"), v.current_answers(read_table(spark, data_dir, "posts"))
+    """Votes, and the current answers computed once into the checkpoint folder.
+
+    Stored answers make the vote-to-answer join a join of two fresh shuffles,
+    the shape in which AQE can split the hot answer's partition; joined
+    straight after their de-duplicating window they would not be.
+    """
+    answers = materialize(v.current_answers(read_table(spark, data_dir, "posts")))
+    return read_table(spark, data_dir, "votes"), answers
 
 
 def answer_upvote_lags(spark: SparkSession, data_dir: str) -> DataFrame:
