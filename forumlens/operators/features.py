@@ -18,9 +18,12 @@ from forumlens.functions.text import body_metrics, clean_decoded_body
 from forumlens.operators.snapshot import (
     CURRENT_POSTS_SQL,
     CURRENT_USERS_SQL,
+    USER_TIE_BREAKERS,
+    USER_VERSION_ORDER,
     latest_posts,
     latest_users,
 )
+from forumlens.operators.running import exact_quantiles
 from forumlens.schemas import TOP_USER_THRESHOLD
 
 QUESTION, ANSWER = 1, 2
@@ -71,8 +74,6 @@ def post_activity(posts: DataFrame) -> DataFrame:
 
 def user_reputation(users: DataFrame) -> DataFrame:
     """Current reputation per user Id (only the version-order columns are read)."""
-    from forumlens.operators.snapshot import USER_TIE_BREAKERS, USER_VERSION_ORDER
-
     needed = ["Id", "Reputation", *USER_VERSION_ORDER, *USER_TIE_BREAKERS]
     current = latest_users(users.select(*dict.fromkeys(needed)))
     return current.select("Id", F.col("Reputation").cast("bigint").alias("Reputation"))
@@ -234,8 +235,6 @@ DELAY_PROBABILITIES = [0.1, 0.25, 0.5, 0.75, 0.9]
 def response_time_quantiles(activity: DataFrame, probs: list[float] = DELAY_PROBABILITIES) -> DataFrame:
     """Exact quantiles (linear interpolation) of the signed delay, in seconds, from a
     question to each of its answers: how skewed the mean-delay feature is."""
-    from forumlens.operators.running import exact_quantiles
-
     delays = answer_response_times(activity).select(
         (F.col("response_time") / F.lit(1e6)).alias("seconds")
     )
