@@ -121,12 +121,23 @@ def drop_empty_rows(df: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- parsers
 
 
+def without_body(line: Column) -> Column:
+    """The line with the body's text blanked, for matching the other attributes.
+
+    An escaped body holds no raw double quote, so no attribute match can lie
+    inside it; blanking it once spares every other attribute's regex a scan
+    over the (often long) body.
+    """
+    return F.regexp_replace(line, r'(?s) Body="[^"]*"', ' Body=""')
+
+
 def parse_posts(lines: DataFrame, signed: bool = False) -> DataFrame:
     """Typed posts with word count and math density of the still-escaped body."""
     v = F.col("value")
-    parsed = row_lines(lines).select(
-        as_timestamp(text_attribute(v, "CreationDate")).alias("CreationDate"),
-        *[int_attribute(v, n, signed).alias(n) for n in POST_INTEGERS],
+    head = F.col("_head")
+    parsed = row_lines(lines).select(v, without_body(v).alias("_head")).select(
+        as_timestamp(text_attribute(head, "CreationDate")).alias("CreationDate"),
+        *[int_attribute(head, n, signed).alias(n) for n in POST_INTEGERS],
         clean_escaped_body(text_attribute(v, "Body")).alias("_body"),
     )
     length, ratio = body_metrics(F.col("_body"))
