@@ -189,3 +189,29 @@ def test_fold_fit_statistics_match_newton_solver(spark):
         if row.converged:
             _, _, ll = newton_logit(train[MODEL_FEATURES].to_numpy(), train.top_user.to_numpy().astype(float))
             assert row.log_likelihood == pytest.approx(ll, rel=1e-6)
+
+
+@pytest.mark.parametrize("intercept", [False, True])
+def test_held_out_scores_match_newton_solver(spark, intercept):
+    folder = sf_dir("sf0.01")
+    scaled = model_jobs.scaled_model_frame(spark, folder)
+    scores, fits = model_jobs.cross_validate(spark, scaled, intercept=intercept)
+    got = {r.Id: (r.fold, r.score) for r in scores.collect()}
+    data = model_jobs.folded_frame(spark, scaled).toPandas()
+    checked = 0
+    for f, fit in enumerate(fits):
+        if not fit.converged:
+            continue
+        train, test = data[data.fold != f], data[data.fold == f]
+
+        def design(frame):
+            x = frame[MODEL_FEATURES].to_numpy()
+            return np.column_stack([np.ones(len(x)), x]) if intercept else x
+
+        beta, _, _ = newton_logit(design(train), train.top_user.to_numpy().astype(float))
+        want = 1 / (1 + np.exp(-design(test) @ beta))
+        for i, p in zip(test.Id, want):
+            assert got[i][0] == f
+            assert got[i][1] == pytest.approx(p, rel=1e-6, abs=1e-9)
+        checked += 1
+    assert checked >= 5
