@@ -215,3 +215,36 @@ def test_held_out_scores_match_newton_solver(spark, intercept):
             assert got[i][1] == pytest.approx(p, rel=1e-6, abs=1e-9)
         checked += 1
     assert checked >= 5
+
+
+def test_cross_validation_summaries_match_numpy(spark):
+    folder = sf_dir("sf0.01")
+    scaled = model_jobs.scaled_model_frame(spark, folder)
+    scores, _ = model_jobs.cross_validate(spark, scaled)
+    curves, aucs, grid, mean, (mean_auc, std_auc) = model_jobs.cv_summary(spark, scores)
+    rows = scores.collect()
+    mean_fpr = np.linspace(0, 1, 100)
+    tprs, fold_aucs = [], []
+    for f in range(10):
+        pairs = [(r.score, r.label) for r in rows if r.fold == f]
+        pts = sorted((fp, tp) for _, fp, tp in brute_roc(pairs))
+        xs, ys = [p[0] for p in pts], [p[1] for p in pts]
+        tpr = np.interp(mean_fpr, xs, ys)
+        tpr[0] = 0.0
+        tprs.append(tpr)
+        fold_aucs.append(float(np.sum(np.diff(xs) * (np.array(ys[1:]) + np.array(ys[:-1])) / 2)))
+    want_mean = np.mean(tprs, axis=0)
+    want_mean[-1] = 1.0
+    want_std = np.std(tprs, axis=0)
+    got_aucs = {r.fold: r.auc for r in aucs.collect()}
+    assert [got_aucs[f] for f in range(10)] == pytest.approx(fold_aucs)
+    got_mean = {r.i: r.mean_tpr for r in mean.collect()}
+    assert [got_mean[i] for i in range(100)] == pytest.approx(list(want_mean))
+    band = {r.i: r for r in ev.roc_band(grid).collect()}
+    assert [band[i].std_tpr for i in range(100)] == pytest.approx(list(want_std), abs=1e-12)
+    assert [band[i].upper for i in range(100)] == pytest.approx(list(np.minimum(want_mean + want_std, 1)))
+    assert [band[i].lower for i in range(100)] == pytest.approx(list(np.maximum(want_mean - want_std, 0)))
+    assert mean_auc == pytest.approx(float(np.sum(np.diff(mean_fpr) * (want_mean[1:] + want_mean[:-1]) / 2)))
+    assert std_auc == pytest.approx(float(np.std(fold_aucs)))
+    distinct_scores = sum(len({r.score for r in rows if r.fold == f}) for f in range(10))
+    assert curves.count() == distinct_scores + 10
