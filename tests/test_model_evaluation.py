@@ -248,3 +248,25 @@ def test_cross_validation_summaries_match_numpy(spark):
     assert std_auc == pytest.approx(float(np.std(fold_aucs)))
     distinct_scores = sum(len({r.score for r in rows if r.fold == f}) for f in range(10))
     assert curves.count() == distinct_scores + 10
+
+
+def test_fit_statistics_match_newton_solver(spark):
+    folder = sf_dir("sf0.01")
+    row = model_jobs.logit_fit_statistics(spark, folder).first()
+    pdf = model_jobs.scaled_model_frame(spark, folder).toPandas()
+    x = np.column_stack([np.ones(len(pdf)), pdf[MODEL_FEATURES].to_numpy()])
+    y = pdf.top_user.to_numpy().astype(float)
+    _, _, ll = newton_logit(x, y)
+    n, n1 = len(y), int(y.sum())
+    ll0 = n1 * math.log(n1 / n) + (n - n1) * math.log((n - n1) / n)
+    assert (row.n, row.df_model, row.df_resid, row.converged) == (n, 6, n - 7, True)
+    assert row.log_likelihood == pytest.approx(ll, rel=1e-9)
+    assert row.null_log_likelihood == pytest.approx(ll0, rel=1e-12)
+    assert row.pseudo_r2 == pytest.approx(1 - ll / ll0, rel=1e-8)
+    assert row.llr == pytest.approx(2 * (ll - ll0), rel=1e-8)
+    assert row.llr_p_value == pytest.approx(m.chi2_upper_tail(2 * (ll - ll0), 6), rel=1e-6)
+    coefs = {r.term: r for r in model_jobs.logit_coefficients(spark, folder).collect()}
+    for r in coefs.values():
+        assert r.z == pytest.approx(r.coef / r.std_err)
+        assert r.ci_low == pytest.approx(r.coef - 1.959964 * r.std_err)
+        assert r.p_value == pytest.approx(math.erfc(abs(r.z) / math.sqrt(2)))
