@@ -55,21 +55,59 @@ def test_attributes_match_xml_parser(spark):
         assert got[k] == attrs, k
 
 
-def test_users_and_badges_from_xml_parser(spark):
-    folder = sf_dir("sf0.01")
-    users = jobs.ingest_users_dump(spark, folder).collect()
-    lines = [r.value for r in spark.read.parquet(f"{folder}/user_lines.parquet").collect() if _complete(r.value)]
-    assert len(users) == len(lines)
-    parsed = [_etree_attrs(v) for v in lines]
-    want = sorted(
-        (int(a["Id"]) if a.get("Id", "").lstrip("-").isdigit() else None, a.get("DisplayName"))
-        for a in parsed if a is not None
-    )
-    got = sorted((u.Id, u.DisplayName) for u in users)
-    assert [w for w in want if w in set(got)] == want
-    badges = jobs.ingest_badges_dump(spark, folder)
-    assert badges.columns == ["Id", "UserId", "Name", "Date", "Class"]
-    assert badges.where(F.col("Class").isNull()).count() == 0
+def _int_or_none(text):
+    if text is None:
+        return None
+    t = text.strip()
+    body = t[1:] if t[:1] in "+-" else t
+    return int(t) if body.isdigit() and body.isascii() else None
+
+
+def _time_or_none(text):
+    import datetime as dt
+
+    try:
+        return dt.datetime.fromisoformat(text) if text else None
+    except ValueError:
+        return None
+
+
+def _lower_first(attrs: dict) -> dict:
+    out = {}
+    for k, v in attrs.items():
+        out.setdefault(k.lower(), v)
+    return out
+
+
+def _expected_rows(spark, folder, table, build):
+    rows = []
+    for r in spark.read.parquet(f"{folder}/{table}.parquet").collect():
+        if _complete(r.value):
+            attrs = _etree_attrs(r.value)
+            assert attrs is not None, r.value
+            rows.append(build(_lower_first(attrs)))
+    return rows
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_users_and_badges_match_xml_parser(spark, scale):
+    folder = sf_dir(scale)
+    users = _expected_rows(spark, folder, "user_lines", lambda a: (
+        _int_or_none(a.get("id")), _int_or_none(a.get("reputation")), _time_or_none(a.get("creationdate")),
+        a.get("displayname"), _int_or_none(a.get("views")), _int_or_none(a.get("upvotes")),
+        _int_or_none(a.get("downvotes")), _int_or_none(a.get("accountid"))))
+    got = [tuple(r) for r in jobs.ingest_users_dump(spark, folder).collect()]
+    assert sorted(got, key=repr) == sorted(users, key=repr)
+
+    def last_token(v):
+        parts = (v or "").split()
+        return _int_or_none(parts[-1]) if parts else None
+
+    badges = _expected_rows(spark, folder, "badge_lines", lambda a: (
+        _int_or_none(a.get("id")), _int_or_none(a.get("userid")), a.get("name"),
+        _time_or_none(a.get("date")), last_token(a.get("class"))))
+    got = [tuple(r) for r in jobs.ingest_badges_dump(spark, folder).collect()]
+    assert sorted(got, key=repr) == sorted(badges, key=repr)
 
 
 def test_edge_lines(spark):
