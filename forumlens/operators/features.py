@@ -339,9 +339,11 @@ FROM (SELECT *, CAST(len(regexp_extract_all(c, '[\\p{{L}}\\p{{N}}_]+')) AS BIGIN
       FROM (SELECT *, {_CLEAN_BODY_SQL} AS c FROM ({CURRENT_POSTS_SQL})))
 """
 
-_FEATURE_CTES = f"""
-WITH m AS ({POST_METRICS_SQL}),
-u AS (SELECT Id, CAST(Reputation AS BIGINT) AS Reputation FROM ({CURRENT_USERS_SQL})),
+def feature_ctes(posts_sql: str, users_sql: str) -> str:
+    """The feature CTEs over any current posts (with PostLength and MathRatio) and users."""
+    return f"""
+WITH m AS ({posts_sql}),
+u AS (SELECT Id, CAST(Reputation AS BIGINT) AS Reputation FROM ({users_sql})),
 q AS (SELECT Id AS QuestionId, CreationDate AS AskedAt, OwnerUserId AS OP FROM m WHERE PostTypeId = 1),
 a AS (SELECT * FROM m WHERE PostTypeId = 2 AND OwnerUserId IS NOT NULL),
 ac AS (SELECT OwnerUserId, count(*) AS Answer_Counts FROM a GROUP BY 1),
@@ -370,19 +372,29 @@ filled AS (
   FROM u JOIN merged ON u.Id = merged.OwnerUserId)
 """
 
+
+_FEATURE_CTES = feature_ctes(POST_METRICS_SQL, CURRENT_USERS_SQL)
+
 #: The six aggregates per posting owner, unfilled.
 MERGED_USER_AGGREGATES_SQL = _FEATURE_CTES + "SELECT * FROM merged"
 
 
-def _labelled(seconds_sql: str, threshold_sql: str) -> str:
+def labelled_features_sql(ctes: str, seconds_sql: str, threshold_sql: str) -> str:
     return (
-        _FEATURE_CTES
+        ctes
         + f"""SELECT *, CAST({seconds_sql} AS BIGINT) AS response_time_seconds,
        CAST(CASE WHEN Reputation >= {threshold_sql} THEN 1 ELSE 0 END AS INTEGER) AS top_user
 FROM filled"""
     )
 
 
+def _labelled(seconds_sql: str, threshold_sql: str) -> str:
+    return labelled_features_sql(_FEATURE_CTES, seconds_sql, threshold_sql)
+
+
+#: Seconds-of-day part of the mean delay, in DuckDB.
+SECONDS_OF_DAY_SQL = "((floor(Average_Response_Time) % 86400) + 86400) % 86400"
+
 #: The labelled per-user feature table.
 USER_FEATURES_SQL = _labelled(
     "((floor(Average_Response_Time) % 86400) + 86400) % 86400", str(TOP_USER_THRESHOLD)

@@ -112,10 +112,12 @@ def upvote_decay(shares: DataFrame, max_day: int = MAX_DAY) -> DataFrame:
 
 # --------------------------------------------------------------------------- SQL of the expected result
 
-_UPVOTE_LAGS_CTE = f"""
-WITH p AS ({CURRENT_POSTS_SQL}),
+def upvote_lag_ctes(posts_sql: str, votes_sql: str) -> str:
+    """The lag, count and share CTEs over any current posts and any votes."""
+    return f"""
+WITH p AS ({posts_sql}),
 a AS (SELECT Id AS AnswerId, CreationDate AS AnswerDate FROM p WHERE PostTypeId = 2),
-v AS (SELECT DISTINCT ON (Id) Id, PostId, CreationDate FROM votes WHERE VoteTypeId = 2),
+v AS (SELECT DISTINCT ON (Id) Id, PostId, CreationDate FROM ({votes_sql}) WHERE VoteTypeId = 2),
 lags AS (
   SELECT v.Id AS VoteId, v.PostId, v.CreationDate AS VoteDate, a.AnswerId, a.AnswerDate,
          CAST(date_diff('day', CAST(a.AnswerDate AS DATE), CAST(v.CreationDate AS DATE)) AS INTEGER)
@@ -137,11 +139,15 @@ shares AS (
   FROM counts)
 """
 
+
+_UPVOTE_LAGS_CTE = upvote_lag_ctes(CURRENT_POSTS_SQL, "SELECT * FROM votes")
+
 ANSWER_UPVOTE_LAGS_SQL = _UPVOTE_LAGS_CTE + "SELECT * FROM lags"
 VOTE_LAG_COUNTS_SQL = _UPVOTE_LAGS_CTE + "SELECT * FROM counts"
 MEAN_UPVOTE_SHARE_SQL = _UPVOTE_LAGS_CTE + "SELECT * FROM shares"
-UPVOTE_DECAY_SQL = _UPVOTE_LAGS_CTE + """
+DECAY_SERIES_SQL = """
 SELECT CAST(d AS INTEGER) AS day, share, round(share * 100, 2) AS percent
 FROM (SELECT unnest([0, 1, 2, 3, 4, 5]) AS d,
              unnest([num0day, num1day, num2day, num3day, num4day, num5day]) AS share FROM shares)
 """
+UPVOTE_DECAY_SQL = _UPVOTE_LAGS_CTE + DECAY_SERIES_SQL

@@ -131,3 +131,45 @@ def upvote_decay_from_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_user_model_from_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_top_user_model(spark, user_features_from_dumps(spark, data_dir), prefix="dumps_")
+
+
+# --------------------------------------------------------------------------- SQL of the expected result
+# DuckDB SQL over the line tables: the dump parsers' SQL, the same de-duplication and pick,
+# then the feature and decay SQL of the batch jobs.
+
+
+def _pick_sql(source_sql: str, order: list[str], where: str) -> str:
+    ranking = ", ".join(f"{c} DESC NULLS LAST" for c in order)
+    return f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY Id ORDER BY {ranking}) AS rn
+  FROM (SELECT DISTINCT * FROM ({source_sql}) WHERE {where})) WHERE rn = 1
+"""
+
+
+_POST_ORDER = POST_PICK + ["AnswerCount", "FavoriteCount", "AcceptedAnswerId", "PostLength", "MathRatio"]
+
+_INTEGER_TEXT_SQL = r"'^\s*[+-]?[0-9]+\s*$'"
+
+#: Id and current reputation of every dump user (the pick keeps the greatest reputation).
+DUMP_USERS_SQL = rf"""
+SELECT Id, max(Reputation) AS Reputation FROM (
+  SELECT TRY_CAST(trim(CASE WHEN regexp_matches(i, {_INTEGER_TEXT_SQL}) THEN i END) AS BIGINT) AS Id,
+         TRY_CAST(trim(CASE WHEN regexp_matches(r, {_INTEGER_TEXT_SQL}) THEN r END) AS BIGINT) AS Reputation
+  FROM (SELECT regexp_extract(value, '(?i)\sid\s*=\s*"([^"]*)"', 1) AS i,
+               regexp_extract(value, '(?i)\sreputation\s*=\s*"([^"]*)"', 1) AS r
+        FROM user_lines WHERE regexp_matches(value, '(?s)^\s*<row\s.*/>\s*$')))
+WHERE Id IS NOT NULL GROUP BY Id
+"""
+
+USER_FEATURES_FROM_DUMPS_SQL = feat.labelled_features_sql(
+    feat.feature_ctes(_pick_sql(dumps.INGEST_POSTS_SQL, _POST_ORDER, "Id IS NOT NULL"), DUMP_USERS_SQL),
+    feat.SECONDS_OF_DAY_SQL,
+    "2579",
+)
+
+UPVOTE_DECAY_FROM_DUMPS_SQL = v.upvote_lag_ctes(
+    _pick_sql(dumps.INGEST_POSTS_SQL, _POST_ORDER, "Id IS NOT NULL AND CreationDate IS NOT NULL"),
+    _pick_sql(dumps.INGEST_VOTES_SQL, ["CreationDate", "PostId", "VoteTypeId"],
+              "Id IS NOT NULL AND CreationDate IS NOT NULL"),
+) + v.DECAY_SERIES_SQL

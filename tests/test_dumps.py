@@ -17,6 +17,8 @@ CASES = [
     ("posts_signed", jobs.ingest_posts_dump_signed, dumps.INGEST_POSTS_SIGNED_SQL, None),
     ("votes", jobs.ingest_votes_dump, dumps.INGEST_VOTES_SQL, None),
     ("quarantine", jobs.quarantine_bad_dump_lines, dumps.QUARANTINE_SQL, ["source", "file", "line_no"]),
+    ("features_from_dumps", jobs.user_features_from_dumps, jobs.USER_FEATURES_FROM_DUMPS_SQL, ["Id"]),
+    ("decay_from_dumps", jobs.upvote_decay_from_dumps, jobs.UPVOTE_DECAY_FROM_DUMPS_SQL, ["day"]),
 ]
 
 
