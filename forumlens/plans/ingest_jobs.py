@@ -173,3 +173,14 @@ UPVOTE_DECAY_FROM_DUMPS_SQL = v.upvote_lag_ctes(
     _pick_sql(dumps.INGEST_VOTES_SQL, ["CreationDate", "PostId", "VoteTypeId"],
               "Id IS NOT NULL AND CreationDate IS NOT NULL"),
 ) + v.DECAY_SERIES_SQL
+
+_COMPLETE_ROW_SQL = r"regexp_matches(value, '(?s)^\s*<row\s.*/>\s*$')"
+
+#: Rows of each table the extraction writes.
+EXTRACT_ALL_DUMPS_SQL = f"""
+SELECT 'posts' AS table_name, count(*) AS rows FROM ({dumps.INGEST_POSTS_SQL})
+UNION ALL SELECT 'users', count(*) FROM user_lines WHERE {_COMPLETE_ROW_SQL}
+UNION ALL SELECT 'badges', count(*) FROM badge_lines WHERE {_COMPLETE_ROW_SQL}
+UNION ALL SELECT 'votes', count(*) FROM ({dumps.INGEST_VOTES_SQL})
+UNION ALL SELECT 'quarantine', count(*) FROM ({dumps.QUARANTINE_SQL})
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from forumlens import schemas
 from forumlens.config import table_path
+from forumlens.operators import distribution as dist
 from forumlens.operators import features as feat
 from forumlens.operators.integrity import integrity_report
 from forumlens.operators.snapshot import latest_users
@@ -100,3 +101,15 @@ def full_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     counts = [df.agg(F.lit(name).alias("output"), F.count("*").alias("rows")) for name, df in results.items()]
     return reduce(DataFrame.unionByName, counts)
+
+
+#: Rows of each result the full run writes (the decay has six days, the model three metrics,
+#: the extraction summary one row per written table).
+FULL_ANALYSIS_RUN_SQL = f"""
+SELECT 'extract_all_dumps' AS output, CAST(5 AS BIGINT) AS rows
+UNION ALL SELECT 'user_features', count(*) FROM ({feat.USER_FEATURES_SQL})
+UNION ALL SELECT 'upvote_decay', CAST(6 AS BIGINT)
+UNION ALL SELECT 'reputation_histogram', count(*) FROM ({dist.REPUTATION_HISTOGRAM_SQL})
+UNION ALL SELECT 'reputation_density', count(*) FROM ({dist.REPUTATION_DENSITY_SQL})
+UNION ALL SELECT 'top_user_model', CAST(3 AS BIGINT)
+"""

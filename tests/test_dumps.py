@@ -19,6 +19,7 @@ CASES = [
     ("quarantine", jobs.quarantine_bad_dump_lines, dumps.QUARANTINE_SQL, ["source", "file", "line_no"]),
     ("features_from_dumps", jobs.user_features_from_dumps, jobs.USER_FEATURES_FROM_DUMPS_SQL, ["Id"]),
     ("decay_from_dumps", jobs.upvote_decay_from_dumps, jobs.UPVOTE_DECAY_FROM_DUMPS_SQL, ["day"]),
+    ("extract_all", jobs.extract_all_dumps, jobs.EXTRACT_ALL_DUMPS_SQL, ["table_name"]),
 ]
 
 

@@ -82,3 +82,9 @@ def test_csv_with_integers_written_as_floats(spark, scratch_dir):
     assert sorted(tuple(r) for r in got.collect()) == [(1, 2579, "Ann"), (2, None, "Bo"), (3, None, "Cy")]
     plain = read_csv(spark, scratch_dir, "Id bigint, Reputation bigint, DisplayName string")
     assert [r.Id for r in plain.collect()] == [None, None, None]
+
+
+def test_full_run_row_counts_match_sql(spark):
+    folder = sf_dir("sf0.01")
+    assert_frames_match(maintenance_jobs.full_analysis_run(spark, folder),
+                        duck_query(maintenance_jobs.FULL_ANALYSIS_RUN_SQL, folder), key=["output"])
