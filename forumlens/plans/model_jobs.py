@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from forumlens.config import table_path
 from forumlens.operators import evaluation as ev
+from forumlens.operators import features as feat
 from forumlens.operators import model as m
 from forumlens.plans.features_jobs import compute_user_features
 from forumlens.schemas import MODEL_FEATURES
@@ -208,3 +209,22 @@ def run_top_user_model(spark: SparkSession, features: DataFrame, prefix: str = "
 
 def top_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_top_user_model(spark, stored_features(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- SQL of the expected result
+
+#: Folds: contiguous runs by Id within each class, larger runs first (what ntile gives).
+STRATIFIED_FOLDS_SQL = f"""
+SELECT Id, top_user, CAST(ntile({FOLDS}) OVER (PARTITION BY top_user ORDER BY Id) - 1 AS INTEGER) AS fold
+FROM ({feat.USER_FEATURES_SQL})
+"""
+
+#: The six predictors min-max scaled over the whole feature table.
+SCALED_MODEL_FRAME_SQL = (
+    "SELECT Id, "
+    + ", ".join(
+        f"(CAST({c} AS DOUBLE) - min({c}) OVER ()) / (max({c}) OVER () - min({c}) OVER ()) AS {c}"
+        for c in MODEL_FEATURES
+    )
+    + f", top_user FROM ({feat.USER_FEATURES_SQL})"
+)

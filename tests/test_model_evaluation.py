@@ -270,3 +270,14 @@ def test_fit_statistics_match_newton_solver(spark):
         assert r.z == pytest.approx(r.coef / r.std_err)
         assert r.ci_low == pytest.approx(r.coef - 1.959964 * r.std_err)
         assert r.p_value == pytest.approx(math.erfc(abs(r.z) / math.sqrt(2)))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_folds_and_scaled_frame_match_sql(spark, scale):
+    from tests.conftest import assert_frames_match, duck_query
+
+    folder = sf_dir(scale)
+    assert_frames_match(model_jobs.stratified_folds(spark, folder),
+                        duck_query(model_jobs.STRATIFIED_FOLDS_SQL, folder), key=["Id"])
+    assert_frames_match(model_jobs.scaled_model_frame(spark, folder),
+                        duck_query(model_jobs.SCALED_MODEL_FRAME_SQL, folder), key=["Id"])
