@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlens.config import table_path
@@ -15,7 +17,10 @@ def _activity(spark: SparkSession, data_dir: str):
     """Current posts with body metrics and current reputations, each computed once per job."""
     posts = read_table(spark, data_dir, "posts")
     users = read_table(spark, data_dir, "users")
-    return materialize(feat.post_activity(posts)), materialize(feat.user_reputation(users))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        activity = pool.submit(materialize, feat.post_activity(posts))
+        reputation = pool.submit(materialize, feat.user_reputation(users))
+        return activity.result(), reputation.result()
 
 
 def posts_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
