@@ -53,6 +53,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the named job and print what was asked for."""
     jobs = available_jobs()
     parser = argparse.ArgumentParser(prog="forumlens", description="Run one forum analysis job.")
     parser.add_argument("job", choices=sorted(jobs), metavar="job", help="job name, e.g. user_features")

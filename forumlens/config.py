@@ -33,4 +33,5 @@ def output_root(spark: SparkSession) -> str:
 
 
 def table_path(spark: SparkSession, name: str) -> str:
+    """Folder of the result table ``name`` under the output folder."""
     return f"{output_root(spark)}/{name}"

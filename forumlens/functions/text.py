@@ -32,10 +32,12 @@ def _delete_all(body: Column, fragments: list[str]) -> Column:
 
 
 def clean_decoded_body(body: Column) -> Column:
+    """A decoded HTML body with the markup fragments deleted in order."""
     return _delete_all(body, DECODED_BODY_TRASH)
 
 
 def clean_escaped_body(body: Column) -> Column:
+    """A still-escaped dump body with the escaped markup fragments deleted in order."""
     return _delete_all(body, ESCAPED_BODY_TRASH)
 
 
@@ -56,5 +58,6 @@ def math_ratio(cleaned: Column, words: Column) -> Column:
 
 
 def body_metrics(cleaned: Column) -> tuple[Column, Column]:
+    """``PostLength`` and ``MathRatio`` columns of a cleaned body."""
     words = word_count(cleaned)
     return words.alias("PostLength"), math_ratio(cleaned, words).alias("MathRatio")

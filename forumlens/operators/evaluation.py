@@ -162,6 +162,7 @@ def mean_curve_auc(mean: DataFrame) -> DataFrame:
 
 
 def fold_auc_spread(fold_aucs: DataFrame) -> DataFrame:
+    """Population standard deviation of the fold areas."""
     return fold_aucs.agg(F.stddev_pop("auc").alias("std_auc"))
 
 

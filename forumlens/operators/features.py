@@ -88,6 +88,7 @@ def post_metrics(posts: DataFrame) -> DataFrame:
 
 
 def questions(activity: DataFrame) -> DataFrame:
+    """Current questions as (QuestionId, AskedAt, OP)."""
     return activity.where(F.col("PostTypeId") == QUESTION).select(
         F.col("Id").alias("QuestionId"),
         F.col("CreationDate").alias("AskedAt"),
@@ -96,6 +97,7 @@ def questions(activity: DataFrame) -> DataFrame:
 
 
 def answers(activity: DataFrame) -> DataFrame:
+    """Current answers, all columns."""
     return activity.where(F.col("PostTypeId") == ANSWER)
 
 
@@ -191,11 +193,13 @@ def merged_user_aggregates(activity: DataFrame, reputation: DataFrame) -> DataFr
 
 
 def answer_counts(activity: DataFrame) -> DataFrame:
+    """Answers per non-NULL owner, whether or not their question exists."""
     owned = answers(activity).where(F.col("OwnerUserId").isNotNull())
     return owned.groupBy("OwnerUserId").agg(F.count("*").alias("Answer_Counts"))
 
 
 def question_counts(activity: DataFrame) -> DataFrame:
+    """Questions per non-NULL owner."""
     owned = questions(activity).where(F.col("OP").isNotNull())
     return owned.groupBy(F.col("OP").alias("OwnerUserId")).agg(
         F.count("*").alias("Question_Counts")
@@ -203,16 +207,19 @@ def question_counts(activity: DataFrame) -> DataFrame:
 
 
 def average_post_length(activity: DataFrame) -> DataFrame:
+    """Mean PostLength of each owner's posts of any type (NULL lengths skipped)."""
     owned = activity.where(F.col("OwnerUserId").isNotNull())
     return owned.groupBy("OwnerUserId").agg(F.avg("PostLength").alias("Average_Post_Length"))
 
 
 def average_math_ratio(activity: DataFrame) -> DataFrame:
+    """Unweighted mean MathRatio of each owner's posts of any type (NULL ratios skipped)."""
     owned = activity.where(F.col("OwnerUserId").isNotNull())
     return owned.groupBy("OwnerUserId").agg(F.avg("MathRatio").alias("Average_Math_Ratio"))
 
 
 def average_op_reputation(activity: DataFrame, reputation: DataFrame) -> DataFrame:
+    """Mean asker reputation per answerer, over answers whose question has a known owner."""
     pairs = asker_reputation_per_answer(activity, reputation).where(
         F.col("OwnerUserId").isNotNull()
     )
@@ -222,6 +229,7 @@ def average_op_reputation(activity: DataFrame, reputation: DataFrame) -> DataFra
 
 
 def average_response_time(activity: DataFrame) -> DataFrame:
+    """Mean signed delay in seconds per answerer, over answers whose question exists."""
     pairs = answer_response_times(activity).where(F.col("OwnerUserId").isNotNull())
     return pairs.groupBy("OwnerUserId").agg(
         _mean_seconds(F.col("response_time")).alias("Average_Response_Time")
@@ -380,6 +388,7 @@ MERGED_USER_AGGREGATES_SQL = _FEATURE_CTES + "SELECT * FROM merged"
 
 
 def labelled_features_sql(ctes: str, seconds_sql: str, threshold_sql: str) -> str:
+    """The labelled feature SELECT over the feature CTEs, in DuckDB."""
     return (
         ctes
         + f"""SELECT *, CAST({seconds_sql} AS BIGINT) AS response_time_seconds,

@@ -62,6 +62,7 @@ def distinct_rows_per_id(posts: DataFrame) -> DataFrame:
 
 
 def integrity_report(posts: DataFrame, users: DataFrame, votes: DataFrame, badges: DataFrame) -> DataFrame:
+    """One row per integrity check with the number of rows breaking it."""
     per_id = materialize(distinct_rows_per_id(posts))
     repeats = per_id.agg(F.sum(F.col("rows") - F.col("distinct_rows")).alias("n"))
     versions = _count(per_id.where("distinct_rows >= 2"))

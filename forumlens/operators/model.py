@@ -73,6 +73,7 @@ class LogitFit:
 
 
 def probability(eta: Column) -> Column:
+    """The logistic function of a linear predictor."""
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
 
 
@@ -152,6 +153,7 @@ def fit_logit(df: DataFrame, columns: list[str] = MODEL_FEATURES, label: str = "
 
 
 def normal_two_sided_p(z: float) -> float:
+    """Two-sided tail probability of a standard normal statistic."""
     return math.erfc(abs(z) / math.sqrt(2.0)) if math.isfinite(z) else float("nan")
 
 
@@ -197,6 +199,7 @@ def _gamma_q(s: float, x: float) -> float:
 
 
 def coefficient_rows(fit: LogitFit) -> list[tuple]:
+    """Wald table rows: term, estimate, standard error, z, p-value and 95% interval."""
     rows = []
     for term, b, se in zip(fit.terms, fit.coef, fit.std_err or [float("nan")] * len(fit.terms)):
         z = b / se if se and math.isfinite(se) and se > 0 else float("nan")
@@ -214,6 +217,7 @@ FIT_STATISTICS_SCHEMA = (
 
 
 def fit_statistics_row(fit: LogitFit, predictors: int) -> tuple:
+    """n, degrees of freedom, likelihoods, pseudo R-squared and likelihood-ratio test of a fit."""
     n, n1 = fit.n, fit.positives
     n0 = n - n1
     ll0 = (n1 * math.log(n1 / n) if n1 else 0.0) + (n0 * math.log(n0 / n) if n0 else 0.0)

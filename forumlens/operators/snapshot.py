@@ -42,10 +42,12 @@ def latest_by_id(
 
 
 def latest_posts(posts: DataFrame) -> DataFrame:
+    """One current row per post Id (last activity, then score, then comment count)."""
     return latest_by_id(posts, POST_VERSION_ORDER, POST_TIE_BREAKERS)
 
 
 def latest_users(users: DataFrame) -> DataFrame:
+    """One current row per user Id (last access, then reputation)."""
     return latest_by_id(users, USER_VERSION_ORDER, USER_TIE_BREAKERS)
 
 

@@ -36,50 +36,60 @@ def users_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_body_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word count and math density of every current post."""
     return feat.post_metrics(read_table(spark, data_dir, "posts"))
 
 
 def answer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers written per owner, answers to missing questions included."""
     activity, _ = _activity(spark, data_dir)
     return feat.answer_counts(activity)
 
 
 def question_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions asked per owner."""
     activity, _ = _activity(spark, data_dir)
     return feat.question_counts(activity)
 
 
 def average_post_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean word count of each owner's posts of any type."""
     activity, _ = _activity(spark, data_dir)
     return feat.average_post_length(activity)
 
 
 def average_math_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unweighted mean math density of each owner's posts of any type."""
     activity, _ = _activity(spark, data_dir)
     return feat.average_math_ratio(activity)
 
 
 def average_op_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each answerer, the mean reputation of the askers answered, once per answer."""
     activity, reputation = _activity(spark, data_dir)
     return feat.average_op_reputation(activity, reputation)
 
 
 def average_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each answerer, the mean signed delay in seconds from question to their answer."""
     activity, _ = _activity(spark, data_dir)
     return feat.average_response_time(activity)
 
 
 def answer_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every answer beside its question with the signed delay in microseconds."""
     activity, _ = _activity(spark, data_dir)
     return feat.answer_response_times(activity)
 
 
 def asker_reputation_per_answer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every answer whose question has a known owner, with that owner's reputation."""
     activity, reputation = _activity(spark, data_dir)
     return feat.asker_reputation_per_answer(activity, reputation)
 
 
 def merged_user_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six per-owner aggregates side by side, NULL where an owner has none."""
     activity, reputation = _activity(spark, data_dir)
     return feat.merged_user_aggregates(activity, reputation)
 
@@ -96,6 +106,7 @@ def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_features_total_response_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled feature table with the whole mean delay in seconds instead of its time of day."""
     return compute_user_features(spark, data_dir, wrap_days=False)
 
 

@@ -24,44 +24,53 @@ def _lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def dump_row_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the post dump that hold a row element, unchanged."""
     return dumps.row_lines(_lines(spark, data_dir, "post_lines"))
 
 
 def xml_row_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete row element of the user dump as a map of decoded attributes."""
     return dumps.row_attributes(_lines(spark, data_dir, "user_lines"))
 
 
 def ingest_posts_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The post dump parsed into the typed post table (unsigned integers), written."""
     parsed = dumps.parse_posts(_lines(spark, data_dir, "post_lines"))
     return write_table(parsed, table_path(spark, "ingested_posts"))
 
 
 def ingest_posts_dump_signed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The post dump parsed with signed integers, so negative scores and the system account survive, written."""
     parsed = dumps.parse_posts(_lines(spark, data_dir, "post_lines"), signed=True)
     return write_table(parsed, table_path(spark, "ingested_posts_signed"))
 
 
 def ingest_users_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user dump parsed into the typed user table with decoded names, written."""
     parsed = dumps.parse_users(_lines(spark, data_dir, "user_lines"))
     return write_table(parsed, table_path(spark, "ingested_users"))
 
 
 def ingest_badges_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The badge dump parsed into the typed badge table, written."""
     parsed = dumps.parse_badges(_lines(spark, data_dir, "badge_lines"))
     return write_table(parsed, table_path(spark, "ingested_badges"))
 
 
 def ingest_votes_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vote dump parsed into the typed vote table, written."""
     parsed = dumps.parse_votes(_lines(spark, data_dir, "vote_lines"))
     return write_table(parsed, table_path(spark, "ingested_votes"))
 
 
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the four dumps that is neither framing nor a complete row element."""
     parts = [dumps.quarantine_lines(_lines(spark, data_dir, t), t) for t in LINE_TABLES]
     return reduce(DataFrame.unionByName, parts)
 
 
 def quarantine_bad_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined dump lines, written to their own table for review."""
     return write_table(quarantine(spark, data_dir), table_path(spark, "quarantine"))
 
 
@@ -105,6 +114,7 @@ def dump_posts_and_users(spark: SparkSession, data_dir: str):
 
 
 def features_from_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled feature table computed from the parsed post and user dumps."""
     posts, users = dump_posts_and_users(spark, data_dir)
     activity = posts.select("Id", "PostTypeId", "OwnerUserId", "ParentId", "CreationDate", "PostLength", "MathRatio")
     reputation = users.select("Id", F.col("Reputation").cast("bigint").alias("Reputation"))
@@ -112,10 +122,12 @@ def features_from_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_features_from_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole chain from raw post and user dumps to the labelled feature table, written."""
     return write_table(features_from_dumps(spark, data_dir), table_path(spark, "user_features_from_dumps"))
 
 
 def upvote_decay_from_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole chain from raw vote and post dumps to the upvote decay series."""
     votes = dumps.one_row_per_id(
         ingest_votes_dump(spark, data_dir).where(F.col("CreationDate").isNotNull()),
         ["CreationDate", "PostId", "VoteTypeId"],
@@ -130,6 +142,7 @@ def upvote_decay_from_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_user_model_from_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole chain from raw dumps to the top-user model metrics, report tables written."""
     return run_top_user_model(spark, user_features_from_dumps(spark, data_dir), prefix="dumps_")
 
 

@@ -25,6 +25,7 @@ REFRESH_CUTOFF = "2018-01-01"
 
 
 def forum_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of rows breaking each integrity rule of the forum tables (zero counts included)."""
     t = {n: read_table(spark, data_dir, n) for n in ["posts", "users", "votes", "badges"]}
     return integrity_report(t["posts"], t["users"], t["votes"], t["badges"])
 

@@ -26,14 +26,17 @@ FOLDS = 10
 
 
 def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled feature table written and read back, the input of every model job."""
     return write_table(compute_user_features(spark, data_dir), table_path(spark, "user_features"))
 
 
 def scaled_frame(features: DataFrame) -> DataFrame:
+    """The six predictors min-max scaled over the given feature table, beside Id and label."""
     return m.min_max_scale(features, MODEL_FEATURES, "Id", LABEL)
 
 
 def scaled_model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six predictors of the model min-max scaled over all posting users."""
     return scaled_frame(stored_features(spark, data_dir))
 
 
@@ -42,46 +45,56 @@ def _coefficients_frame(spark: SparkSession, fit: m.LogitFit) -> DataFrame:
 
 
 def in_sample_fit(scaled: DataFrame) -> m.LogitFit:
+    """The logistic fit with intercept on all scaled rows, with standard errors."""
     return m.fit_logit(scaled, MODEL_FEATURES, LABEL, intercept=True)
 
 
 def logit_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wald table of the logistic fit with intercept."""
     return _coefficients_frame(spark, in_sample_fit(scaled_model_frame(spark, data_dir)))
 
 
 def logit_no_intercept_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wald table of the logistic fit without intercept (the form used in the folds)."""
     scaled = scaled_model_frame(spark, data_dir)
     return _coefficients_frame(spark, m.fit_logit(scaled, MODEL_FEATURES, LABEL, intercept=False))
 
 
 def logit_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likelihoods, pseudo R-squared and likelihood-ratio test of the fit with intercept."""
     fit = in_sample_fit(scaled_model_frame(spark, data_dir))
     row = m.fit_statistics_row(fit, len(MODEL_FEATURES))
     return spark.createDataFrame([row], m.FIT_STATISTICS_SCHEMA)
 
 
 def scores_of(scaled: DataFrame, fit: m.LogitFit) -> DataFrame:
+    """Id, label and fitted probability of every scaled row under ``fit``."""
     return scaled.select("Id", F.col(LABEL).cast("int").alias(LABEL), m.score(fit).alias("score"))
 
 
 def top_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-sample probability of being a top user for every posting user."""
     scaled = scaled_model_frame(spark, data_dir)
     return scores_of(scaled, in_sample_fit(scaled))
 
 
 def in_sample_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact receiver operating curve of the in-sample scores, origin included."""
     return ev.roc_curve(top_user_scores(spark, data_dir), "score", LABEL)
 
 
 def in_sample_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trapezoidal area under the in-sample curve."""
     return ev.curve_auc(ev.roc_segments(top_user_scores(spark, data_dir), "score", LABEL))
 
 
 def approx_in_sample_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under the in-sample curve from per-bin counts, within 0.005 of the exact one."""
     return ev.approx_auc(top_user_scores(spark, data_dir), "score", LABEL)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unshuffled folds per class, contiguous by Id, larger folds first."""
     features = stored_features(spark, data_dir)
     return ev.stratified_folds(features.select("Id", LABEL), LABEL, FOLDS, "Id")
 
@@ -108,14 +121,17 @@ def cross_validate(spark: SparkSession, scaled: DataFrame, intercept: bool = Fal
 
 
 def cross_val_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out probabilities of ten stratified folds, each fold scored by a fit without intercept on the others."""
     return cross_validate(spark, scaled_model_frame(spark, data_dir), intercept=False)[0]
 
 
 def cross_val_scores_with_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out probabilities of ten stratified folds from fits with intercept."""
     return cross_validate(spark, scaled_model_frame(spark, data_dir), intercept=True)[0]
 
 
 def fold_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coefficients of each of the ten fold fits."""
     _, fits = cross_validate(spark, scaled_model_frame(spark, data_dir), intercept=False)
     rows = [(f, t, float(b)) for f, fit in enumerate(fits) for t, b in zip(fit.terms, fit.coef)]
     return spark.createDataFrame(rows, "fold int, term string, coef double")
@@ -135,23 +151,28 @@ def _cv_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact receiver operating curve of each fold's held-out scores."""
     return ev.roc_curve(_cv_scores(spark, data_dir), "score", "label", by=["fold"])
 
 
 def fold_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under each fold's own held-out curve."""
     return ev.curve_auc(ev.roc_segments(_cv_scores(spark, data_dir), "score", "label", by=["fold"]), by=["fold"])
 
 
 def interpolated_fold_roc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fold's curve resampled at 100 evenly spaced false-positive rates."""
     seg = ev.roc_segments(_cv_scores(spark, data_dir), "score", "label", by=["fold"])
     return ev.interpolate_roc(seg, by=["fold"])
 
 
 def mean_roc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pointwise mean of the resampled fold curves, ending at 1."""
     return ev.mean_roc(interpolated_fold_roc(spark, data_dir))
 
 
 def roc_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-standard-deviation band around the mean curve, clipped to [0, 1]."""
     return ev.roc_band(interpolated_fold_roc(spark, data_dir))
 
 
@@ -171,6 +192,7 @@ def cv_summary(spark: SparkSession, cv_scores: DataFrame) -> tuple[DataFrame, Da
 
 
 def cv_auc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under the mean curve and the spread of the fold areas."""
     *_, (mean_auc, std_auc) = cv_summary(spark, _cv_scores(spark, data_dir))
     return spark.createDataFrame([(mean_auc, std_auc)], "mean_auc double, std_auc double")
 
@@ -208,6 +230,7 @@ def run_top_user_model(spark: SparkSession, features: DataFrame, prefix: str = "
 
 
 def top_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole modelling job from the raw tables; report tables written, metrics returned."""
     return run_top_user_model(spark, stored_features(spark, data_dir))
 
 

@@ -21,6 +21,7 @@ from forumlens.streaming.common import job_paths, read_current, table_stream
 
 
 def run_post_dump_ingest(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream post dump files into the typed post table until caught up; return that table."""
     root, checkpoint = job_paths(spark, "stream_post_dump_ingest", data_dir)
     lines = table_stream(spark, data_dir, "post_lines", schemas.DUMP_LINES, max_files_per_trigger)
     post_ingest.start_post_dump_ingest(lines, root + "/posts", checkpoint).awaitTermination()
@@ -28,10 +29,12 @@ def run_post_dump_ingest(spark: SparkSession, data_dir: str, max_files_per_trigg
 
 
 def stream_post_dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed post table kept by streaming the post dump files."""
     return run_post_dump_ingest(spark, data_dir)
 
 
 def run_user_activity_counts(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream posts into per-owner answer and question counts until caught up; return the counts."""
     root, checkpoint = job_paths(spark, "stream_user_activity_counts", data_dir)
     posts = table_stream(spark, data_dir, "posts", schemas.POSTS, max_files_per_trigger)
     activity.start_activity_counts(posts, root + "/counts", checkpoint).awaitTermination()
@@ -39,10 +42,12 @@ def run_user_activity_counts(spark: SparkSession, data_dir: str, max_files_per_t
 
 
 def stream_user_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-owner answer and question counts kept current by streaming posts."""
     return run_user_activity_counts(spark, data_dir)
 
 
 def run_user_features(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream posts into the labelled feature table until caught up; return the table."""
     root, checkpoint = job_paths(spark, "stream_user_features", data_dir)
     reputation = write_table(feat.user_reputation(read_table(spark, data_dir, "users")), root + "/reputation")
     posts = table_stream(spark, data_dir, "posts", schemas.POSTS, max_files_per_trigger)
@@ -53,11 +58,13 @@ def run_user_features(spark: SparkSession, data_dir: str, max_files_per_trigger:
 
 
 def stream_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled feature table kept current by streaming posts, users read whole."""
     return run_user_features(spark, data_dir)
 
 
 def run_vote_lag_counts(spark: SparkSession, data_dir: str, job: str = "stream_vote_lag_counts",
                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream votes into per-answer upvote lag counts until caught up; return the counts."""
     root, checkpoint = job_paths(spark, job, data_dir)
     answers = write_table(v.current_answers(read_table(spark, data_dir, "posts")), root + "/answers")
     votes = table_stream(spark, data_dir, "votes", schemas.VOTES, max_files_per_trigger)
@@ -66,9 +73,11 @@ def run_vote_lag_counts(spark: SparkSession, data_dir: str, job: str = "stream_v
 
 
 def stream_vote_lag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-answer upvote lag counts kept current by streaming votes, posts read whole."""
     return run_vote_lag_counts(spark, data_dir)
 
 
 def stream_upvote_decay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upvote decay series over the lag counts kept by streaming votes."""
     counts = run_vote_lag_counts(spark, data_dir, job="stream_upvote_decay")
     return v.upvote_decay(v.mean_upvote_share(counts))

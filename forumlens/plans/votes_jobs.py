@@ -28,13 +28,16 @@ def answer_upvote_lags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vote_lag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per answer with an upvote: all its upvotes and those on each of days 0 to 5."""
     votes, answers = _inputs(spark, data_dir)
     return v.vote_lag_counts(votes, answers)
 
 
 def mean_upvote_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the mean over answers of each day's share of their upvotes."""
     return v.mean_upvote_share(vote_lag_counts(spark, data_dir))
 
 
 def upvote_decay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean daily shares for days 0 to 5 as a series with percentages."""
     return v.upvote_decay(mean_upvote_share(spark, data_dir))

@@ -82,6 +82,7 @@ def quarantine_lines(lines: DataFrame, source: str) -> DataFrame:
 
 
 def int_attribute(line: Column, name: str, signed: bool = False) -> Column:
+    """First `` Name="digits" `` followed by a blank, as bigint; NULL when absent."""
     digits = "-?[0-9]+" if signed else "[0-9]+"
     text = F.regexp_extract(line, f' {name}="({digits})" ', 1)
     return F.nullif(text, F.lit("")).try_cast("bigint")
@@ -100,6 +101,7 @@ def text_attribute(line: Column, name: str) -> Column:
 
 
 def as_timestamp(text: Column) -> Column:
+    """Text as a zone-less timestamp, NULL when it does not parse."""
     return text.try_cast("timestamp_ntz")
 
 
@@ -109,6 +111,7 @@ def as_integer(text: Column) -> Column:
 
 
 def last_token_integer(text: Column) -> Column:
+    """The last blank-separated token of the text as an integer, else NULL."""
     token = F.element_at(F.split(F.trim(text), r"\s+"), -1)
     return as_integer(token)
 
@@ -145,6 +148,7 @@ def parse_posts(lines: DataFrame, signed: bool = False) -> DataFrame:
 
 
 def parse_votes(lines: DataFrame) -> DataFrame:
+    """Typed votes from vote dump lines; framing and all-NULL lines dropped."""
     v = F.col("value")
     parsed = row_lines(lines).select(
         as_timestamp(text_attribute(v, "CreationDate")).alias("CreationDate"),
@@ -158,6 +162,7 @@ def _attributes(lines: DataFrame) -> DataFrame:
 
 
 def parse_users(lines: DataFrame) -> DataFrame:
+    """Typed users from complete user row elements, names matched without regard to case."""
     a = F.col("a")
     return _attributes(lines).select(
         as_integer(a["id"]).alias("Id"),
@@ -172,6 +177,7 @@ def parse_users(lines: DataFrame) -> DataFrame:
 
 
 def parse_badges(lines: DataFrame) -> DataFrame:
+    """Typed badges from complete badge row elements, names matched without regard to case."""
     a = F.col("a")
     return _attributes(lines).select(
         as_integer(a["id"]).alias("Id"),

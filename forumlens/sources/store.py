@@ -32,11 +32,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
     fs, hpath, _ = _fs(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
 def list_versions(spark: SparkSession, path: str) -> list[Version]:
+    """Every version folder of the table at ``path``, committed or not, oldest first."""
     fs, hpath, jvm = _fs(spark, path)
     if not fs.exists(hpath):
         return []
@@ -55,6 +57,7 @@ def list_versions(spark: SparkSession, path: str) -> list[Version]:
 
 
 def latest_version(spark: SparkSession, path: str) -> Version | None:
+    """The newest committed version, or None."""
     committed = [v for v in list_versions(spark, path) if v.committed]
     if not committed:
         return None
@@ -63,6 +66,7 @@ def latest_version(spark: SparkSession, path: str) -> Version | None:
 
 
 def committed_version(spark: SparkSession, path: str, number: int) -> Version | None:
+    """The committed version numbered ``number``, or None."""
     for v in list_versions(spark, path):
         if v.committed and v.number == number:
             return v
@@ -91,6 +95,7 @@ def write_version(df: DataFrame, path: str, number: int | None = None, fmt: str
 
 
 def read_latest(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The newest committed version read back, or None when there is none."""
     v = latest_version(spark, path)
     if v is None:
         return None

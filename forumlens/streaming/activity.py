@@ -47,6 +47,7 @@ def count_changes(posts: DataFrame) -> DataFrame:
 
 
 def merge_counts(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Stored per-owner counts plus a batch of +1/-1 changes; owners left with nothing drop out."""
     both = stored.unionByName(changes.select("OwnerUserId", "answers", "questions"))
     summed = both.groupBy("OwnerUserId").agg(
         F.sum("answers").cast("bigint").alias("answers"),
@@ -57,6 +58,7 @@ def merge_counts(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 def start_activity_counts(posts: DataFrame, table: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
+    """Start the stream that keeps per-owner counts in the versioned table ``table``."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         stored = previous(spark, table, batch_id, COUNTS_SCHEMA)

@@ -57,5 +57,6 @@ def commit(df: DataFrame, path: str, batch_id: int) -> DataFrame:
 
 
 def read_current(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The newest committed version of a table, or an empty frame of ``schema``."""
     df = store.read_latest(spark, path, schema)
     return df if df is not None else spark.createDataFrame([], schema)

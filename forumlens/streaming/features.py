@@ -50,6 +50,7 @@ def merge_versions(current: DataFrame, arriving: DataFrame) -> DataFrame:
 
 
 def affected_owners(before: DataFrame, after: DataFrame, touched: DataFrame) -> DataFrame:
+    """Owners whose features can change: old and new owners of touched posts, answerers of touched questions."""
     old_rows = before.join(touched, "Id", "left_semi").select("OwnerUserId")
     new_rows = after.join(touched, "Id", "left_semi").select("OwnerUserId")
     parents = touched.select(F.col("Id").alias("ParentId"))
@@ -73,6 +74,7 @@ def features_of(owners: DataFrame, current: DataFrame, reputation: DataFrame) ->
 
 def start_user_features(posts: DataFrame, reputation: DataFrame, state_table: str, features_table: str,
                         checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the stream that keeps current posts and the labelled feature table up to date."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # The batch feeds the state merge and the affected-owner search; parse it once.

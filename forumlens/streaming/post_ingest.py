@@ -16,6 +16,7 @@ from forumlens.sources.dumps import parse_posts
 
 def start_post_dump_ingest(lines: DataFrame, sink: str, checkpoint: str,
                            available_now: bool = True, signed: bool = False) -> StreamingQuery:
+    """Start the stream that appends parsed dump lines to the typed post table."""
     writer = (
         parse_posts(lines, signed=signed)
         .writeStream.format("parquet")

@@ -26,6 +26,7 @@ def _contribution(post_type, owner, sign: int) -> list[tuple]:
 
 
 def track_versions(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Keep a post's newest version in state and emit the count changes a newer version causes."""
     best = None
     for pdf in batches:
         for row in pdf[_VERSION + ["PostTypeId", "OwnerUserId"]].itertuples(index=False, name=None):

@@ -28,12 +28,14 @@ def new_upvotes(votes: DataFrame) -> DataFrame:
 
 
 def add_counts(stored: DataFrame, delta: DataFrame) -> DataFrame:
+    """Stored per-answer lag counts plus a batch's counts, summed per answer."""
     both = stored.unionByName(delta)
     return both.groupBy("AnswerId").agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS])
 
 
 def start_vote_lag_counts(votes: DataFrame, answers: DataFrame, table: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
+    """Start the stream that adds new upvotes' lag counts to the versioned table ``table``."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         stored = previous(spark, table, batch_id, schemas.LAG_COUNTS)
