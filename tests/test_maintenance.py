@@ -88,3 +88,10 @@ def test_full_run_row_counts_match_sql(spark):
     folder = sf_dir("sf0.01")
     assert_frames_match(maintenance_jobs.full_analysis_run(spark, folder),
                         duck_query(maintenance_jobs.FULL_ANALYSIS_RUN_SQL, folder), key=["output"])
+
+
+def test_merge_by_key_updates_inserts_and_keeps(spark):
+    stored = spark.createDataFrame([(1, "old"), (2, "old"), (99, "only stored")], "Id long, v string")
+    fresh = spark.createDataFrame([(1, "new"), (3, "inserted")], "Id long, v string")
+    merged = {r.Id: r.v for r in maintenance_jobs.merge_by_key(stored, fresh).collect()}
+    assert merged == {1: "new", 2: "old", 3: "inserted", 99: "only stored"}
