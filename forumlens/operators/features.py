@@ -137,10 +137,11 @@ def _answers_with_questions(activity: DataFrame, reputation: DataFrame) -> DataF
     shuffled outer join would send all of them to one partition. A thread with
     very many answers is a hot key on this join; AQE splits it.
     """
-    asked = questions(activity).join(
-        reputation.select(F.col("Id").alias("OP"), F.col("Reputation").alias("OPReputation")),
-        "OP",
-        "left",
+    # The reputation frame joins unrenamed (on its Id) here and in the final join to
+    # users, so when it is shuffled both joins share one exchange.
+    q = questions(activity)
+    asked = q.join(reputation, q.OP == reputation.Id, "left").select(
+        "QuestionId", "AskedAt", F.col("Reputation").alias("OPReputation")
     )
     owned = answers(activity).where(F.col("OwnerUserId").isNotNull())
     joined = owned.join(asked, owned.ParentId == asked.QuestionId, "left")
