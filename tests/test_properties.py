@@ -117,3 +117,30 @@ def test_batch_plans_have_no_python_and_no_global_windows(spark):
             keys = WINDOW_KEYS.search(line)
             # Without a partition key a window may only run over the per-bucket totals.
             assert (keys is not None and keys.group(1).strip()) or "_bucket#" in line, line
+
+
+@SETTINGS
+@given(st.lists(st.integers(-10**6, 10**6), min_size=1, max_size=80),
+       st.lists(st.floats(0, 1), min_size=1, max_size=4))
+def test_exact_quantiles_equal_numpy(spark, values, probs):
+    import numpy as np
+
+    from forumlens.operators.running import exact_quantiles
+
+    df = spark.createDataFrame([(float(v),) for v in values], "r double")
+    row = exact_quantiles(df, "r", probs).first()
+    want = np.percentile(values, [100 * p for p in probs])
+    assert [row[f"q{i}"] for i in range(len(probs))] == pytest.approx(list(want), rel=1e-9, abs=1e-6)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(-2**40, 2**40), st.integers(0, 9)),
+                min_size=1, max_size=80, unique_by=lambda t: (t[0], t[1])))
+def test_running_totals_equal_brute_force(spark, rows):
+    from forumlens.operators.running import running_totals
+
+    df = spark.createDataFrame(rows, "g int, k long, w long")
+    for r in running_totals(df, "k", ["w"], by=["g"], buckets=8).collect():
+        before = sum(w for g, k, w in rows if g == r.g and k < r.k)
+        assert (r.w_before, r.w_through) == (before, before + r.w)
+        assert r.w_total == sum(w for g, _, w in rows if g == r.g)
