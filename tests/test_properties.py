@@ -144,3 +144,39 @@ def test_running_totals_equal_brute_force(spark, rows):
         before = sum(w for g, k, w in rows if g == r.g and k < r.k)
         assert (r.w_before, r.w_through) == (before, before + r.w)
         assert r.w_total == sum(w for g, _, w in rows if g == r.g)
+
+
+def _python_metrics(body: str):
+    import regex
+
+    for fragment in ["<", "p>", ">", "\n", '"']:
+        body = body.replace(fragment, "")
+    words = len(regex.findall(r"[\p{L}\p{N}_]+", body))
+    inside, open_at = 0, None
+    for i, ch in enumerate(body):
+        if ch == "$":
+            if open_at is None:
+                open_at = i
+            else:
+                inside += i - open_at - 1
+                open_at = None
+    return words, (inside / words if words else None)
+
+
+TRICKY = list("ab Z09_ $<>p/\"\n&;") + ["é", "α", "²", "漢", "́", "ß"]
+
+
+@SETTINGS
+@given(st.lists(st.text(alphabet=TRICKY, max_size=60), min_size=1, max_size=12))
+def test_body_metrics_equal_python_reading(spark, bodies):
+    from pyspark.sql import functions as F
+
+    from forumlens.functions.text import body_metrics, clean_decoded_body
+
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, Body string")
+    got = {r.i: (r.PostLength, r.MathRatio)
+           for r in df.select("i", *body_metrics(clean_decoded_body(F.col("Body")))).collect()}
+    for i, body in enumerate(bodies):
+        words, ratio = _python_metrics(body)
+        assert got[i][0] == words, body
+        assert (got[i][1] is None and ratio is None) or got[i][1] == pytest.approx(ratio), body
