@@ -180,3 +180,22 @@ def test_body_metrics_equal_python_reading(spark, bodies):
         words, ratio = _python_metrics(body)
         assert got[i][0] == words, body
         assert (got[i][1] is None and ratio is None) or got[i][1] == pytest.approx(ratio), body
+
+
+ENTITY_PIECES = ["&amp;", "&lt;", "&gt;", "&quot;", "&apos;", "&#65;", "&#x3B1;", "&#x1F600;",
+                 "a", " ", "lt;", "#", ";", "x", "é"]
+
+
+@SETTINGS
+@given(st.lists(st.lists(st.sampled_from(ENTITY_PIECES), max_size=12).map("".join), min_size=1, max_size=10))
+def test_entity_decoding_equals_xml_parser(spark, texts):
+    import xml.etree.ElementTree as ET
+
+    from pyspark.sql import functions as F
+
+    from forumlens.functions.xml import decode_entities
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.d for r in df.select("i", decode_entities(F.col("t")).alias("d")).collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == ET.fromstring(f'<r v="{text}"/>').attrib["v"], text
