@@ -199,3 +199,43 @@ def test_entity_decoding_equals_xml_parser(spark, texts):
     got = {r.i: r.d for r in df.select("i", decode_entities(F.col("t")).alias("d")).collect()}
     for i, text in enumerate(texts):
         assert got[i] == ET.fromstring(f'<r v="{text}"/>').attrib["v"], text
+
+
+reputations = st.lists(st.one_of(st.just(1), st.integers(1, 50_000)), min_size=1, max_size=120)
+
+
+@SETTINGS
+@given(reputations)
+def test_histogram_equals_numpy(spark, values):
+    import numpy as np
+
+    from forumlens.operators import distribution as dist
+
+    users = spark.createDataFrame([(v,) for v in values], "Reputation long")
+    rows = sorted(dist.reputation_histogram(users).collect(), key=lambda r: r.bin)
+    lo, hi = min(values), max(values)
+    q1, q3 = np.percentile(values, [25, 75])
+    k = dist.histogram_bin_count(len(values), lo, hi, q1, q3)
+    edges_range = (lo - 0.5, lo + 0.5) if lo == hi else (lo, hi)
+    counts, edges = np.histogram(values, bins=k, range=edges_range)
+    assert [r.n for r in rows] == list(counts)
+    assert [r.lo for r in rows] == pytest.approx(list(edges[:-1]))
+    assert rows[-1].hi == pytest.approx(edges[-1])
+    assert sum(r.density * (r.hi - r.lo) for r in rows) == pytest.approx(1.0)
+
+
+@SETTINGS
+@given(st.lists(st.integers(1, 5_000), min_size=2, max_size=60).filter(lambda v: len(set(v)) > 1))
+def test_density_equals_numpy(spark, values):
+    import numpy as np
+
+    from forumlens.operators import distribution as dist
+
+    users = spark.createDataFrame([(v,) for v in values], "Reputation long")
+    rows = sorted(dist.reputation_density(users).collect(), key=lambda r: r.i)
+    r = np.array(values, dtype=float)
+    h = r.std(ddof=1) * len(r) ** (-0.2)
+    grid = np.linspace(r.min() - 3 * h, r.max() + 3 * h, 200)
+    want = np.exp(-0.5 * ((grid[:, None] - r[None, :]) / h) ** 2).sum(axis=1) / (len(r) * h * np.sqrt(2 * np.pi))
+    assert [row.x for row in rows] == pytest.approx(list(grid))
+    assert [row.density for row in rows] == pytest.approx(list(want), rel=1e-9, abs=1e-15)
