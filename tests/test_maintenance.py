@@ -95,3 +95,18 @@ def test_merge_by_key_updates_inserts_and_keeps(spark):
     fresh = spark.createDataFrame([(1, "new"), (3, "inserted")], "Id long, v string")
     merged = {r.Id: r.v for r in maintenance_jobs.merge_by_key(stored, fresh).collect()}
     assert merged == {1: "new", 2: "old", 3: "inserted", 99: "only stored"}
+
+
+def test_full_run_rerun_writes_the_same_tables(spark):
+    from forumlens.config import table_path
+    from forumlens.sources import store
+
+    folder = sf_dir("sf0.001")
+    first = sorted(tuple(r) for r in maintenance_jobs.full_analysis_run(spark, folder).collect())
+    second = sorted(tuple(r) for r in maintenance_jobs.full_analysis_run(spark, folder).collect())
+    assert first == second
+    for name in ["user_features", "upvote_decay", "reputation_histogram", "reputation_density",
+                 "top_user_model", "ingested_posts", "ingested_users", "quarantine", "logit_coefficients"]:
+        versions = [v for v in store.list_versions(spark, table_path(spark, name)) if v.committed]
+        a, b = (spark.read.parquet(v.path) for v in versions[-2:])
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
