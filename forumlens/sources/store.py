@@ -17,6 +17,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forumlens.config import checkpoint_root
+
 
 @dataclass(frozen=True)
 class Version:
@@ -130,4 +132,5 @@ def materialize(df: DataFrame) -> DataFrame:
     repeat the scan, the body regexes and the de-duplicating shuffle. The
     checkpoint is reliable storage, so a lost executor costs a re-read.
     """
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -46,7 +46,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
-    session.conf.set("forumlens.output.dir", os.path.join(scratch, "tables"))
+    session.conf.set("spark.forumlens.output.dir", os.path.join(scratch, "tables"))
     yield session
 
 
