@@ -114,7 +114,8 @@ def _families(sketches: DataFrame, percent: int) -> DataFrame:
 
 def _confirmed_links(docs: DataFrame, families: DataFrame, percent: int, width: int) -> DataFrame:
     """Edges ``(a, b)`` that connect exactly the documents of a family that similarity links connect."""
-    texts = stored(docs.join(families, "doc_id").withColumn("bytes", F.octet_length("text")), "families")
+    # Families grow with the corpus, so they are never broadcast, whatever their size.
+    texts = stored(docs.join(families.hint("merge"), "doc_id").withColumn("bytes", F.octet_length("text")), "families")
     # A shingle starts at a word, and words with their space take two bytes or more; about six are usual.
     sizes = texts.groupBy("family").agg(F.count("*").alias("n"), (F.sum("bytes") / 6).alias("shingles")).select(
         "family", "shingles", F.ceil(F.greatest(F.col("shingles") / BLOCK_SHINGLES, F.col("n") / BLOCK_DOCUMENTS)).cast("int").alias("blocks"))

@@ -30,7 +30,7 @@ from forumlens.llm.words import mixed, powers, prefix_hash, ranges, text_chunks
 #: Bytes whose hash decides where a string's anchor is.
 ANCHOR_BYTES = 24
 #: Bytes of text for which there is one task that compares anchors and suffixes.
-TEXT_PER_TASK = 24 << 20
+TEXT_PER_TASK = 6 << 20
 
 _PACKED = "task long, ids binary, owner binary, number binary, length binary, content binary"
 
