@@ -73,6 +73,7 @@ def sampling_rates(docs: DataFrame, dimensions: list[str], tokens: Column, targe
         factors[key] = stored(shares.select(key, "natural", (F.col("share") * (wanted / scale)).alias("target"), F.lit(kept).alias(f"{key}_factor"),
                                             F.lit(0.0).alias("error")), "factors")
     rate = reduce(Column.__mul__, [F.col(f"{k}_factor") for k in keys])
+    before = float("inf")
     for _ in range(ROUNDS):
         worst = 0.0
         for key in keys:
@@ -85,8 +86,10 @@ def sampling_rates(docs: DataFrame, dimensions: list[str], tokens: Column, targe
                 key, "natural", "target", F.when(full, F.col(f"{key}_factor")).otherwise(F.col(f"{key}_factor") * change).alias(f"{key}_factor"),
                 F.when(full | (F.col("target") == 0), 0.0).otherwise(F.abs(change - 1)).alias("error")), "factors")
             worst = max(worst, factors[key].agg(F.max("error")).first()[0] or 0.0)
-        if worst < TOLERANCE:
+        # Where values with too few tokens leave a gap, the error settles above zero.
+        if worst < TOLERANCE or abs(before - worst) < TOLERANCE:
             break
+        before = worst
     keyed = docs.withColumns(own)
     rated = reduce(lambda table, k: table.join(factors[k].select(k, f"{k}_factor"), k, "left"), keys, keyed)
     return rated.withColumn("probability", F.least(F.lit(1.0), rate)).select(*(F.col(f"`{c}`") for c in docs.columns), "probability")
