@@ -30,7 +30,7 @@ from forumlens.llm.words import mixed, powers, prefix_hash, ranges, text_chunks
 #: Bytes whose hash decides where a string's anchor is.
 ANCHOR_BYTES = 24
 #: Bytes of text for which there is one task that compares anchors and suffixes.
-TEXT_PER_TASK = 6 << 20
+TEXT_PER_TASK = 3 << 20
 
 _PACKED = "task long, ids binary, owner binary, number binary, length binary, content binary"
 
@@ -47,8 +47,9 @@ def without_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
     to each other, so they do not cut one another. Rows with a null id lose
     nothing and cut nothing.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select("doc_id", "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # Both joins below deal the same rows out by id, so Spark shuffles the texts once.
     known = docs.where("doc_id is not null")
     spans = _repeated_spans(known, least, size // TEXT_PER_TASK + 1)
     cut = known.join(spans, "doc_id", "left").union(docs.where("doc_id is null").select("doc_id", "text", F.lit(None), F.lit(None)))
@@ -273,13 +274,22 @@ def _lists(doc: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
     return {"doc_id": pa.array(doc[order][begin])} | {k: pa.ListArray.from_arrays(offsets, pa.array(v[order])) for k, v in columns.items()}
 
 
+def _squeezed(content: bytes) -> bytes:
+    """Compressed content after its size in 8 bytes."""
+    return len(content).to_bytes(8, "little") + pa.compress(content, codec="zstd", asbytes=True)
+
+
+def _restored(squeezed: bytes) -> bytes:
+    return pa.decompress(squeezed[8:], int.from_bytes(squeezed[:8], "little"), codec="zstd", asbytes=True)
+
+
 def _planes(numbers: np.ndarray) -> bytes:
     """Numbers byte plane by byte plane: the mostly empty high ones take no room once compressed."""
-    return numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return _squeezed(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes())
 
 
 def _numbers(planes: bytes) -> np.ndarray:
-    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+    return np.frombuffer(_restored(planes), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
 
 
 def _packed(ids: np.ndarray, task: np.ndarray, ask: np.ndarray, settled: np.ndarray, owner: np.ndarray, number: np.ndarray,
@@ -292,7 +302,7 @@ def _packed(ids: np.ndarray, task: np.ndarray, ask: np.ndarray, settled: np.ndar
         for part in np.split(picked[order], begin[1:]) if len(picked) else []:
             docs, place = np.unique(owner[part], return_inverse=True)
             rows.append((int(task[part[0]]) if not away else -1 - int(task[part[0]]), _planes(ids[docs]), _planes(place), _planes(number[part]),
-                         _planes(length[part]), b"" if away else content(part)))
+                         _planes(length[part]), _squeezed(b"" if away else content(part))))
     names = ["task", "ids", "owner", "number", "length", "content"]
     if rows:
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if i == 0 else pa.binary()) for i, c in enumerate(zip(*rows))], names)
@@ -303,4 +313,4 @@ def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list
     parts = [(_numbers(ids)[_numbers(owner)], _numbers(number), _numbers(length))
              for ids, owner, number, length in zip(*(table.column(c).to_pylist() for c in ("ids", "owner", "number", "length")))]
     doc, number, length = (np.concatenate(p) for p in zip(*parts))
-    return doc, number, length, table.column("content").to_pylist()
+    return doc, number, length, [_restored(c) for c in table.column("content").to_pylist()]

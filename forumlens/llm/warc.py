@@ -46,8 +46,9 @@ def write_warc(pages: DataFrame, folder: str, least_bytes: int = 0, date: str =
                           F.coalesce("html", F.lit("")).alias("html")).where("page_id is not null"))
     digests = pages.select("page_id", F.octet_length("html").alias("size"), payload_digest(F.col("html")).alias("digest"))
     stored_pages = digests.groupBy("digest").agg(F.max("page_id").alias("target"), F.count("*").alias("copies")).where("copies > 1")
-    revisits = (digests.where(F.col("size") >= least_bytes).join(stored_pages, "digest").where("page_id < target")
-                .select("page_id", "target").distinct())
+    # Stored first: where its size allows, it is then broadcast and the pages are not shuffled.
+    revisits = stored(digests.where(F.col("size") >= least_bytes).join(stored_pages, "digest").where("page_id < target")
+                      .select("page_id", "target").distinct(), "revisits")
     rows = pages.join(revisits, "page_id", "left").withColumn("digest", payload_digest(F.col("html")))
     response = F.col("target").isNull()
     http = F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n")
@@ -74,11 +75,12 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     payload around it. A record that the end of its file cuts off is left out.
     """
     pieces = stored(_pieces(spark, folder), "pieces")
-    found = _reachable(pieces)
-    records = pieces.join(found, ["file", "block", "at"])
-    long_enough = F.octet_length("text") >= F.col("size")
-    whole = records.where(long_enough).select("file", "start", "text", "size")
-    broken = records.where(~long_enough)
+    place = ["file", "block", "at"]
+    found = stored(pieces.select(*place, "size", F.octet_length("text").alias("bytes")).join(_reachable(pieces), place), "found")
+    # Nearly every piece is a whole record. Leaving out the few others spares the payloads a shuffle.
+    others = stored(pieces.select(place).join(found.where("bytes >= size"), place, "left_anti"), "others")
+    whole = pieces.join(others, place, "left_anti").select("text", "size")
+    broken = found.where("bytes < size")
     # Payloads that hold the version line: collect their pieces by the megabytes of the file they span.
     megabyte = F.lit(1 << 20)
     spans = broken.select("file", "start", "next", F.explode(F.sequence(
@@ -88,7 +90,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
             .join(spans, ["file", "area"]).where("offset >= start and offset < next")
             .groupBy("file", "start").agg(F.sort_array(F.collect_list(F.struct("offset", "text"))).alias("parts"))
             .select("file", "start", F.array_join(F.transform("parts", lambda p: p["text"]), VERSION_LINE).alias("text")))
-    joined = rest.join(broken.select("file", "start", "size"), ["file", "start"])
+    joined = rest.join(broken.select("file", "start", "size"), ["file", "start"]).select("text", "size")
     return _parsed(whole.unionByName(joined))
 
 

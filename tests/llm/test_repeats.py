@@ -45,7 +45,7 @@ def made_up_corpus(seed):
     return [(7 * i - 20, t) for i, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize("seed,task,chunk", [(1, 24 << 20, 1 << 21), (2, 500, 300), (3, 3_000, 1 << 21)])
+@pytest.mark.parametrize("seed,task,chunk", [(1, 6 << 20, 1 << 21), (2, 500, 300), (3, 3_000, 1 << 21)])
 def test_cuts_match_all_strings(spark, monkeypatch, seed, task, chunk):
     monkeypatch.setattr(repeats, "TEXT_PER_TASK", task)
     rows = made_up_corpus(seed) + [(None, "a" * 200)]
