@@ -10,6 +10,7 @@ information matrix and the log-likelihood exactly at the estimate; only the
 from __future__ import annotations
 
 import math
+import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -98,7 +99,10 @@ def fit_coefficients(df: DataFrame, columns: list[str], label: str, intercept: b
     terms = (["Intercept"] if intercept else []) + list(columns)
     try:
         model = _glr(columns, label, intercept).fit(data)
-    except Exception:  # a singular system: the classes are separated
+    except Exception as error:
+        # Only a singular system means that the classes are separated; anything else is a failure.
+        if not re.search("singular|not positive definite", str(error), re.IGNORECASE):
+            raise
         return LogitFit(terms, [float("nan")] * len(terms), intercept=intercept)
     coef = ([float(model.intercept)] if intercept else []) + [float(x) for x in model.coefficients]
     iterations = model.summary.numIterations

@@ -91,6 +91,15 @@ def mean_upvote_share(lag_counts: DataFrame, max_day: int = MAX_DAY) -> DataFram
     )
 
 
+def upvote_decay_by_year(lag_counts: DataFrame, answers: DataFrame, max_day: int = MAX_DAY) -> DataFrame:
+    """For each year of the answers' creation and each day, the mean share of an answer's upvotes."""
+    shares = F.array(*[F.struct(F.lit(d).alias("day"), (F.col(f"num{d}day") / F.col("len")).alias("share")) for d in range(max_day + 1)])
+    return (lag_counts.join(answers, "AnswerId")
+            .select(F.year("AnswerDate").alias("year"), F.explode(shares).alias("p"))
+            .groupBy("year", F.col("p.day").alias("day"))
+            .agg(F.count("*").alias("answers"), F.avg("p.share").alias("share")))
+
+
 def upvote_decay(shares: DataFrame, max_day: int = MAX_DAY) -> DataFrame:
     """The shares as a series: day, share and percent rounded to two decimals."""
     stacked = shares.select(

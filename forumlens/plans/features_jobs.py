@@ -23,6 +23,15 @@ def _activity(spark: SparkSession, data_dir: str):
         return activity.result(), reputation.result()
 
 
+def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current posts without body metrics, for jobs that need no body; the bodies are not read."""
+    return materialize(feat.post_activity(read_table(spark, data_dir, "posts")).drop("PostLength", "MathRatio"))
+
+
+def _reputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feat.user_reputation(read_table(spark, data_dir, "users"))
+
+
 def posts_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per post Id, written as the current posts table."""
     current = snapshot.latest_posts(read_table(spark, data_dir, "posts"))
@@ -42,14 +51,12 @@ def post_body_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers written per owner, answers to missing questions included."""
-    activity, _ = _activity(spark, data_dir)
-    return feat.answer_counts(activity)
+    return feat.answer_counts(_posts(spark, data_dir))
 
 
 def question_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questions asked per owner."""
-    activity, _ = _activity(spark, data_dir)
-    return feat.question_counts(activity)
+    return feat.question_counts(_posts(spark, data_dir))
 
 
 def average_post_length(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,26 +73,22 @@ def average_math_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def average_op_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each answerer, the mean reputation of the askers answered, once per answer."""
-    activity, reputation = _activity(spark, data_dir)
-    return feat.average_op_reputation(activity, reputation)
+    return feat.average_op_reputation(_posts(spark, data_dir), _reputation(spark, data_dir))
 
 
 def average_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each answerer, the mean signed delay in seconds from question to their answer."""
-    activity, _ = _activity(spark, data_dir)
-    return feat.average_response_time(activity)
+    return feat.average_response_time(_posts(spark, data_dir))
 
 
 def answer_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every answer beside its question with the signed delay in microseconds."""
-    activity, _ = _activity(spark, data_dir)
-    return feat.answer_response_times(activity)
+    return feat.answer_response_times(_posts(spark, data_dir))
 
 
 def asker_reputation_per_answer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every answer whose question has a known owner, with that owner's reputation."""
-    activity, reputation = _activity(spark, data_dir)
-    return feat.asker_reputation_per_answer(activity, reputation)
+    return feat.asker_reputation_per_answer(_posts(spark, data_dir), _reputation(spark, data_dir))
 
 
 def merged_user_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,5 +116,4 @@ def user_features_total_response_seconds(spark: SparkSession, data_dir: str) ->
 
 def response_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of the per-answer delay from question to answer, in seconds."""
-    activity, _ = _activity(spark, data_dir)
-    return feat.response_time_quantiles(activity)
+    return feat.response_time_quantiles(_posts(spark, data_dir))

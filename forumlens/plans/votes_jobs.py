@@ -41,3 +41,9 @@ def mean_upvote_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def upvote_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean daily shares for days 0 to 5 as a series with percentages."""
     return v.upvote_decay(mean_upvote_share(spark, data_dir))
+
+
+def upvote_decay_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean daily shares for days 0 to 5 per year in which the answers were written."""
+    votes, answers = _inputs(spark, data_dir)
+    return v.upvote_decay_by_year(v.vote_lag_counts(votes, answers), answers)

@@ -3,7 +3,7 @@
 A job that "replaces the earlier run" writes a new version and readers take
 the newest committed one, so nothing is deleted and a job stopped half way
 leaves only an uncommitted folder that readers ignore. Streaming sinks use the
-micro-batch id as the version, which makes a replayed batch a no-op.
+micro-batch id as the version; a replayed batch is a second attempt at it.
 
 Layout: ``<path>/v=<version>-<attempt>/`` with Spark's ``_SUCCESS`` marker as
 the commit record. Listing goes through the Hadoop FileSystem API, so the same
@@ -79,18 +79,14 @@ def write_version(df: DataFrame, path: str, number: int | None = None, fmt: str
                   options: dict | None = None) -> str:
     """Write ``df`` as a new committed version of the table at ``path``.
 
-    With ``number`` given (a streaming batch id) an already committed version
-    of that number is kept and the write is skipped; this is what makes a
-    replayed micro-batch idempotent. Returns the version folder.
+    With ``number`` given (a streaming batch id) the write is another attempt
+    at that version. Readers take one attempt per number, so a replayed
+    micro-batch counts once. Returns the version folder.
     """
     spark = df.sparkSession
     if number is None:
         existing = list_versions(spark, path)
         number = (max(v.number for v in existing) + 1) if existing else 0
-    else:
-        done = committed_version(spark, path, number)
-        if done is not None:
-            return done.path
     folder = f"{path.rstrip('/')}/v={number:012d}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").format(fmt).options(**(options or {})).save(folder)
     return folder

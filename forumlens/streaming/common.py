@@ -6,7 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlens.config import checkpoint_root, output_root
+from forumlens.config import output_root
 from forumlens.sources import store
 
 
@@ -14,16 +14,16 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``folder``.
 
-    A folder ``<folder>/<name>/`` is streamed whole (files as Spark writes
-    them); otherwise the files ``<folder>/<name>*.parquet`` are. New files
+    A folder ``<folder>/<name>.parquet/`` or ``<folder>/<name>/`` is streamed
+    whole (files as Spark writes them); otherwise the files ``<folder>/<name>*.parquet`` are. New files
     that arrive are picked up by later micro-batches.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    own_folder = f"{folder.rstrip('/')}/{name}"
-    if store.is_directory(spark, own_folder):
-        return reader.option("recursiveFileLookup", "true").parquet(own_folder)
+    for own_folder in (f"{folder.rstrip('/')}/{name}.parquet", f"{folder.rstrip('/')}/{name}"):
+        if store.is_directory(spark, own_folder):
+            return reader.option("recursiveFileLookup", "true").parquet(own_folder)
     return reader.option("pathGlobFilter", f"{name}*.parquet").option("recursiveFileLookup", "true").parquet(folder)
 
 
@@ -35,11 +35,11 @@ def run_key(job: str, source: str) -> str:
 def job_paths(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     """(result root, checkpoint folder) of a streaming job for a given source.
 
-    The key covers the output folder too, so a checkpoint never claims
-    progress for results that live somewhere else.
+    Progress lies beside the results it stands for, so a new application that
+    finds the results goes on where the last one stopped.
     """
-    key = run_key(job, f"{source}|{output_root(spark)}")
-    return f"{output_root(spark)}/{key}", f"{checkpoint_root(spark)}/forumlens-streams/{key}"
+    root = f"{output_root(spark)}/{run_key(job, source)}"
+    return root, f"{root}-progress"
 
 
 def previous(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
@@ -51,7 +51,7 @@ def previous(spark: SparkSession, path: str, batch_id: int, schema: str) -> Data
 
 
 def commit(df: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """Write ``df`` as version ``batch_id`` unless a replay already committed it; return it read back."""
+    """Write ``df`` as version ``batch_id``, also when a batch is replayed; return it read back."""
     folder = store.write_version(df, path, number=batch_id)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 

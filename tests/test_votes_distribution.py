@@ -90,3 +90,15 @@ def test_exact_quantiles_interpolate(spark):
 
     expect = np.percentile([1, 1, 2, 5, 9, 9, 9, 40], [0, 25, 50, 99, 100])
     assert [q.q0, q.q1, q.q2, q.q3, q.q4] == pytest.approx(list(expect))
+
+
+def test_yearly_decay_weighs_answers_alike(spark):
+    """Two answers of 2020 and one of 2021, worked out by hand."""
+    import datetime
+
+    day = datetime.datetime
+    counts = spark.createDataFrame([(1, 4, 2, 1, 0, 0, 0, 0), (2, 1, 1, 0, 0, 0, 0, 0), (3, 2, 0, 0, 0, 0, 0, 1)],
+                                   "AnswerId long, len long, num0day long, num1day long, num2day long, num3day long, num4day long, num5day long")
+    answers = spark.createDataFrame([(1, day(2020, 1, 1)), (2, day(2020, 12, 31, 23)), (3, day(2021, 1, 1))], "AnswerId long, AnswerDate timestamp_ntz")
+    got = {(r.year, r.day): (r.answers, r.share) for r in v.upvote_decay_by_year(counts, answers).collect()}
+    assert len(got) == 12 and got[2020, 0] == (2, 0.75) and got[2020, 1] == (2, 0.125) and got[2021, 5] == (1, 0.5) and got[2021, 0] == (1, 0.0)
