@@ -21,7 +21,7 @@ def stored(df: DataFrame, name: str = "table") -> DataFrame:
     branches of a plan read the table instead of computing it again.
     """
     folder = new_folder(df.sparkSession, name)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

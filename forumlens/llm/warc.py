@@ -85,7 +85,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     megabyte = F.lit(1 << 20)
     spans = broken.select("file", "start", "next", F.explode(F.sequence(
         F.floor(F.col("start") / megabyte), F.floor(F.col("next") / megabyte))).alias("area"))
-    offsets = pieces.join(_block_starts(pieces), ["file", "block"]).withColumn("offset", F.col("first") + F.col("at"))
+    offsets = pieces.join(others, place).join(_block_starts(pieces), ["file", "block"]).withColumn("offset", F.col("first") + F.col("at"))
     rest = (offsets.select("file", "offset", "text", F.floor(F.col("offset") / megabyte).alias("area"))
             .join(spans, ["file", "area"]).where("offset >= start and offset < next")
             .groupBy("file", "start").agg(F.sort_array(F.collect_list(F.struct("offset", "text"))).alias("parts"))
