@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ from forumlens.llm.words import mixed, powers, prefix_hash, ranges, text_chunks
 ANCHOR_BYTES = 24
 #: Bytes of text for which there is one task that compares anchors and suffixes.
 TEXT_PER_TASK = 3 << 20
+#: Bytes of text whose anchors are found together; their hashes fit in a core's cache.
+CACHED_BYTES = 1 << 17
 
 _PACKED = "task long, ids binary, owner binary, number binary, length binary, content binary"
 
@@ -76,7 +79,7 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndar
     width = min(ANCHOR_BYTES, least)
     grams = mixed((sums[width:] - sums[:-width]) * inverse[:len(data) - width + 1])
     # The position in the low bits makes the leftmost of equal hashes the smallest.
-    bits = np.uint64(int(len(data)).bit_length())
+    bits = np.uint64(32)
     lowest = (grams >> bits << bits) | np.arange(len(grams), dtype=np.uint64)
     window, reach = least - width + 1, 1
     while 2 * reach <= window:
@@ -100,13 +103,14 @@ def _anchors_by_task(least: int, tasks: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
-            found = [(code, row + owner) for row, _, data, offsets in text_chunks(batch.column("text"))
+            found = [(code, row + owner) for row, _, data, offsets in text_chunks(batch.column("text"), CACHED_BYTES)
                      for code, owner, _, _ in [_anchors(data, offsets, least)]]
             code, owner = (np.concatenate(c) for c in zip(*found)) if found else (np.empty(0, np.uint64), np.empty(0, np.int64))
             number = _position_in_group(owner)
-            again = _in_several(code, ids[owner])
+            same = _groups(code)
+            again = _in_several(same, ids[owner])
             first = np.zeros(len(code), bool)
-            first[np.unique(code, return_index=True)[1]] = True
+            first[same.order[same.begin]] = True
             yield from _packed(ids, (code >> np.uint64(32)).astype(np.int64) % tasks, first | ~again, again, owner, number,
                                np.zeros(len(code), np.int64), lambda rows: (code[rows] & np.uint64(0xFFFFFFFF)).astype(np.uint32).tobytes())
 
@@ -117,7 +121,7 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
     """Anchors whose hash several documents have, as their numbers in each document."""
     doc, number, _, content = _unpacked(table)
     if table.column("task")[0].as_py() >= 0:
-        shared = _in_several(np.frombuffer(b"".join(content), np.uint32), doc)
+        shared = _in_several(_groups(np.frombuffer(b"".join(content), np.uint32)), doc)
         doc, number = doc[shared], number[shared]
     return pa.table(_lists(doc, anchors=number.astype(np.int32)))
 
@@ -126,7 +130,8 @@ def _passages_by_task(least: int, tasks: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, shared = batch.column("doc_id").to_numpy(), batch.column("anchors")
-            for row, end, data, offsets in text_chunks(batch.column("text")):
+            texts, found, reached = [], [], 0
+            for row, end, data, offsets in text_chunks(batch.column("text"), CACHED_BYTES):
                 code, owner, first, last = _anchors(data, offsets, least)
                 number = _position_in_group(owner)
                 begin = np.searchsorted(owner, np.arange(end - row))
@@ -136,15 +141,17 @@ def _passages_by_task(least: int, tasks: int):
                 code, owner, first, last = code[wanted], owner[wanted], first[wanted], last[wanted] + least
                 sums, inverse = prefix_hash(data), powers(len(data) + 1)[1]
                 same = mixed((sums[last] - sums[first]) * inverse[first] + (last - first).astype(np.uint64))
-                # Of equal passages in this run only those of the smallest document are sent; the others are repeats.
-                doc = ids[row + owner]
-                _, group = np.unique(same, return_inverse=True)
-                smallest = np.full(len(code), np.iinfo(np.int64).max)
-                np.minimum.at(smallest, group, doc)
-                repeat = doc > smallest[group]
-                text = data.tobytes()
-                yield from _packed(ids[row:end], (code >> np.uint64(32)).astype(np.int64) % tasks, ~repeat, repeat, owner, first - offsets[owner],
-                                   last - first, lambda rows: b"".join(text[a:b] for a, b in zip(first[rows].tolist(), last[rows].tolist())))
+                found.append((code, row + owner, first - offsets[owner], reached + first, last - first, same))
+                texts.append(data.tobytes())
+                reached += len(data)
+            if not found:
+                continue
+            code, owner, start, first, length, same = (np.concatenate(c) for c in zip(*found))
+            # Of equal passages in this batch only those of the smallest document are sent; the others are repeats.
+            doc, same, text = ids[owner], _groups(same), b"".join(texts)
+            repeat = doc > np.minimum.reduceat(doc[same.order], same.begin)[same.run] if len(doc) else np.zeros(0, bool)
+            yield from _packed(ids, (code >> np.uint64(32)).astype(np.int64) % tasks, ~repeat, repeat, owner, start, length,
+                               lambda rows: b"".join(text[a:b] for a, b in zip(first[rows].tolist(), (first + length)[rows].tolist())))
 
     return send
 
@@ -163,7 +170,7 @@ def _repeats(least: int):
         left = np.where(suffix == begin[passage], 256, data[suffix - 1].astype(np.int64))
         # Only strings that several documents hold and that do not all follow one byte can begin a maximal repeat.
         sums, inverse = prefix_hash(data), powers(len(data) + 1)[1]
-        strings = mixed((sums[suffix + least] - sums[suffix]) * inverse[suffix])
+        strings = _groups((sums[suffix + least] - sums[suffix]) * inverse[suffix])
         useful = _in_several(strings, doc[passage]) & (_in_several(strings, left) | _with_any(strings, left == 256))
         suffix, passage, left = suffix[useful], passage[useful], left[useful]
         order, depth = suffix_array(data, suffix, begin[passage] + length[passage] - suffix)
@@ -183,12 +190,15 @@ def _repeats(least: int):
 def suffix_array(data: np.ndarray, suffix: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order of the suffixes ``data[suffix:suffix + length]``, and the common prefix of each with the one before it."""
     words = -(-int(length.max(initial=1)) // 8)
-    padded = np.append(data, np.zeros(8 * words, np.uint8))
-    text = np.empty((len(suffix), 8 * words), np.uint8)
-    for i in range(8 * words):
-        text[:, i] = np.where(i < length, padded[suffix + i], 0)
-    order = np.lexsort(text.view(">u8").astype(np.uint64).T[::-1]) if len(suffix) else np.empty(0, np.int64)
-    text, length = text[order], length[order]
+    padded = np.append(data, np.zeros(8 * words + 8, np.uint8))
+    # Eight bytes from every position as one number, and masks that keep the first 0 to 8 of them.
+    eight = np.ndarray(len(padded) - 7, ">u8", padded, strides=(1,))
+    masks = np.array([2**64 - 2 ** (64 - 8 * kept) for kept in range(9)], np.uint64)
+    text = np.empty((words, len(suffix)), np.uint64)
+    for i in range(words):
+        text[i] = eight[np.minimum(suffix + 8 * i, len(eight) - 1)] & masks[np.clip(length - 8 * i, 0, 8)]
+    order = np.lexsort(text[::-1]) if len(suffix) else np.empty(0, np.int64)
+    text, length = text[:, order].T.astype(">u8").view(np.uint8), length[order]
     common = np.zeros(len(order), np.int64)
     if len(order) > 1:
         differs = text[1:] != text[:-1]
@@ -237,29 +247,36 @@ def _cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
     return pa.array(out, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())]))
 
 
-def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Order that sorts ``keys``, where each run of equal ones begins in it, and the number of the run by row."""
-    order = np.argsort(keys, kind="stable")
+class Groups(NamedTuple):
+    """Rows by key: an order that sorts them, where each run of equal keys begins in it, and the run of every row."""
+
+    order: np.ndarray
+    begin: np.ndarray
+    run: np.ndarray
+
+
+def _groups(keys: np.ndarray, kind: str | None = None) -> Groups:
+    """Group rows by ``keys``; with the kind ``stable``, rows keep their order within a group."""
+    order = np.argsort(keys, kind=kind)
     new = np.append(True, keys[order][1:] != keys[order][:-1])[:len(keys)]
     run = np.empty(len(keys), np.int64)
     run[order] = np.cumsum(new) - 1
-    return order, np.flatnonzero(new), run
+    return Groups(order, np.flatnonzero(new), run)
 
 
-def _in_several(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """For each row whether rows with its key have more than one value."""
-    if not len(keys):
+def _in_several(groups: Groups, values: np.ndarray) -> np.ndarray:
+    """For each row whether the rows of its group have more than one value."""
+    if not len(values):
         return np.zeros(0, bool)
-    order, begin, run = _groups(keys)
-    return (np.minimum.reduceat(values[order], begin) != np.maximum.reduceat(values[order], begin))[run]
+    values = values[groups.order]
+    return (np.minimum.reduceat(values, groups.begin) != np.maximum.reduceat(values, groups.begin))[groups.run]
 
 
-def _with_any(keys: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    """For each row whether any row with its key is marked."""
-    if not len(keys):
+def _with_any(groups: Groups, marks: np.ndarray) -> np.ndarray:
+    """For each row whether any row of its group is marked."""
+    if not len(marks):
         return np.zeros(0, bool)
-    order, begin, run = _groups(keys)
-    return np.logical_or.reduceat(marks[order], begin)[run]
+    return np.logical_or.reduceat(marks[groups.order], groups.begin)[groups.run]
 
 
 def _position_in_group(owner: np.ndarray) -> np.ndarray:
@@ -269,7 +286,7 @@ def _position_in_group(owner: np.ndarray) -> np.ndarray:
 
 def _lists(doc: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
     """Columns with a row per document and its values in lists."""
-    order, begin, _ = _groups(doc)
+    order, begin, _ = _groups(doc, "stable")
     offsets = pa.array(np.append(begin, len(doc)), pa.int32())
     return {"doc_id": pa.array(doc[order][begin])} | {k: pa.ListArray.from_arrays(offsets, pa.array(v[order])) for k, v in columns.items()}
 
@@ -298,7 +315,7 @@ def _packed(ids: np.ndarray, task: np.ndarray, ask: np.ndarray, settled: np.ndar
     rows = []
     for chosen, away in ((ask, False), (settled, True)):
         picked = np.flatnonzero(chosen)
-        order, begin, _ = _groups(task[picked])
+        order, begin, _ = _groups(task[picked], "stable")
         for part in np.split(picked[order], begin[1:]) if len(picked) else []:
             docs, place = np.unique(owner[part], return_inverse=True)
             rows.append((int(task[part[0]]) if not away else -1 - int(task[part[0]]), _planes(ids[docs]), _planes(place), _planes(number[part]),
