@@ -50,13 +50,15 @@ FEATURE_COLUMNS = [
 # --------------------------------------------------------------------------- inputs
 
 
-def post_activity(posts: DataFrame) -> DataFrame:
-    """Current posts reduced to what the features need, body metrics included.
+def post_activity(posts: DataFrame, with_metrics: bool = True) -> DataFrame:
+    """Current posts reduced to what the features need.
 
-    The metrics are computed before the de-duplicating shuffle so that only
-    two numbers per post, never the body text, cross the network.
+    The body metrics are computed before the de-duplicating shuffle so that only
+    two numbers per post, never the body text, cross the network. Without them
+    the bodies are not read at all; dropping the two columns afterwards would not
+    spare that, because they take part in the choice of the current version.
     """
-    length, ratio = body_metrics(clean_decoded_body(F.col("Body")))
+    metrics = body_metrics(clean_decoded_body(F.col("Body"))) if with_metrics else []
     slim = posts.select(
         "Id",
         "PostTypeId",
@@ -66,8 +68,7 @@ def post_activity(posts: DataFrame) -> DataFrame:
         "LastActivityDate",
         "Score",
         "CommentCount",
-        length,
-        ratio,
+        *metrics,
     )
     return latest_posts(slim).drop("LastActivityDate", "Score", "CommentCount")
 
@@ -79,6 +80,12 @@ def user_reputation(users: DataFrame) -> DataFrame:
     return current.select("Id", F.col("Reputation").cast("bigint").alias("Reputation"))
 
 
+def posting_user_reputation(activity: DataFrame, reputation: DataFrame) -> DataFrame:
+    """Reputation of every existing user who owns a current post: the population of the feature table."""
+    owners = activity.where(F.col("OwnerUserId").isNotNull()).select(F.col("OwnerUserId").alias("Id")).distinct()
+    return reputation.join(owners, "Id", "left_semi")
+
+
 def post_metrics(posts: DataFrame) -> DataFrame:
     """Word count and math density of every current post."""
     return post_activity(posts).select("Id", "PostLength", "MathRatio")

@@ -242,11 +242,17 @@ def score(fit: LogitFit, columns: list[str] = MODEL_FEATURES) -> Column:
 
 def fold_fits(data: DataFrame, columns: list[str], label: str, k: int, intercept: bool) -> list[LogitFit]:
     """One fit per fold on the other folds' rows; the k fits run as concurrent Spark jobs."""
+    # Every iteration of every fit reads the rows again; those that do not fit in memory go to disk.
+    rows = data.select("fold", *columns, label).persist()
+
     def one(f: int) -> LogitFit:
-        return fit_coefficients(data.where(F.col("fold") != f), columns, label, intercept)
+        return fit_coefficients(rows.where(F.col("fold") != f), columns, label, intercept)
 
-    with ThreadPoolExecutor(max_workers=k) as pool:
-        return list(pool.map(one, range(k)))
+    try:
+        with ThreadPoolExecutor(max_workers=k) as pool:
+            return list(pool.map(one, range(k)))
+    finally:
+        rows.unpersist()
 
 
 def coefficient_table(spark, fits: list[LogitFit], columns: list[str]) -> DataFrame:

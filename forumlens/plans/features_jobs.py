@@ -25,7 +25,7 @@ def _activity(spark: SparkSession, data_dir: str):
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current posts without body metrics, for jobs that need no body; the bodies are not read."""
-    return materialize(feat.post_activity(read_table(spark, data_dir, "posts")).drop("PostLength", "MathRatio"))
+    return materialize(feat.post_activity(read_table(spark, data_dir, "posts"), with_metrics=False))
 
 
 def _reputation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +91,11 @@ def asker_reputation_per_answer(spark: SparkSession, data_dir: str) -> DataFrame
     return feat.asker_reputation_per_answer(_posts(spark, data_dir), _reputation(spark, data_dir))
 
 
+def posting_user_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Id and reputation of all posting users, for jobs that need no other feature."""
+    return materialize(feat.posting_user_reputation(_posts(spark, data_dir), _reputation(spark, data_dir)))
+
+
 def merged_user_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six per-owner aggregates side by side, NULL where an owner has none."""
     activity, reputation = _activity(spark, data_dir)

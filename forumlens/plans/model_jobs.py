@@ -17,7 +17,7 @@ from forumlens.config import table_path
 from forumlens.operators import evaluation as ev
 from forumlens.operators import features as feat
 from forumlens.operators import model as m
-from forumlens.plans.features_jobs import compute_user_features
+from forumlens.plans.features_jobs import compute_user_features, posting_user_reputation
 from forumlens.schemas import MODEL_FEATURES
 from forumlens.sources.store import materialize, write_table
 
@@ -44,9 +44,14 @@ def _coefficients_frame(spark: SparkSession, fit: m.LogitFit) -> DataFrame:
     return spark.createDataFrame(m.coefficient_rows(fit), m.COEFFICIENT_SCHEMA)
 
 
-def in_sample_fit(scaled: DataFrame) -> m.LogitFit:
-    """The logistic fit with intercept on all scaled rows, with standard errors."""
-    return m.fit_logit(scaled, MODEL_FEATURES, LABEL, intercept=True)
+def in_sample_fit(scaled: DataFrame, intercept: bool = True) -> m.LogitFit:
+    """The logistic fit on all scaled rows, with standard errors."""
+    # Every iteration reads the rows again; those that do not fit in memory go to disk.
+    rows = scaled.select(*MODEL_FEATURES, LABEL).persist()
+    try:
+        return m.fit_logit(rows, MODEL_FEATURES, LABEL, intercept)
+    finally:
+        rows.unpersist()
 
 
 def logit_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +62,7 @@ def logit_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def logit_no_intercept_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wald table of the logistic fit without intercept (the form used in the folds)."""
     scaled = scaled_model_frame(spark, data_dir)
-    return _coefficients_frame(spark, m.fit_logit(scaled, MODEL_FEATURES, LABEL, intercept=False))
+    return _coefficients_frame(spark, in_sample_fit(scaled, intercept=False))
 
 
 def logit_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +100,8 @@ def approx_in_sample_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unshuffled folds per class, contiguous by Id, larger folds first."""
-    features = stored_features(spark, data_dir)
-    return ev.stratified_folds(features.select("Id", LABEL), LABEL, FOLDS, "Id")
+    users = posting_user_reputation(spark, data_dir)
+    return ev.stratified_folds(users.select("Id", feat.label_top_users(F.col("Reputation"), feat.TOP_USER_THRESHOLD).alias(LABEL)), LABEL, FOLDS, "Id")
 
 
 def folded_frame(spark: SparkSession, scaled: DataFrame) -> DataFrame:

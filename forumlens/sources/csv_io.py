@@ -40,18 +40,22 @@ def write_csv(df: DataFrame, path: str) -> str:
     return write_version(df, path, fmt="csv", options=CSV_OPTIONS)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, integers_from_floats: bool = False) -> DataFrame:
-    """Read a CSV folder (or the newest version under a versioned path) with a declared schema.
+def read_csv(spark: SparkSession, path: str, schema: str | None = None, integers_from_floats: bool = False) -> DataFrame:
+    """Read a CSV folder (or the newest version under a versioned path) .
 
+    Without a ``schema`` the column types are inferred, which reads the files
+    once more; jobs that know their columns should declare them.
     ``integers_from_floats`` accepts integer columns written as ``12.0``, as
     tools that store integers with gaps as floats do: such columns are read
-    as decimals and kept when whole, NULL otherwise.
+    as decimals and kept when whole, NULL otherwise. It needs a ``schema``.
     """
+    if integers_from_floats and schema is None:
+        raise ValueError("integers_from_floats needs a schema that says which columns are integers")
     v = latest_version(spark, path)
     folder = v.path if v is not None else path
     if integers_from_floats:
         return _read_integers_from_floats(spark, folder, schema)
-    reader = spark.read.schema(schema)
+    reader = spark.read.schema(schema) if schema else spark.read.option("inferSchema", "true")
     for k, val in CSV_OPTIONS.items():
         if k not in ("emptyValue", "nullValue"):
             reader = reader.option(k, val)

@@ -110,3 +110,13 @@ def test_full_run_rerun_writes_the_same_tables(spark):
         versions = [v for v in store.list_versions(spark, table_path(spark, name)) if v.committed]
         a, b = (spark.read.parquet(v.path) for v in versions[-2:])
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_read_csv_infers_types_without_a_schema(spark, scratch_dir):
+    from forumlens.sources.csv_io import read_csv
+
+    with open(f"{scratch_dir}/t.csv", "w") as f:
+        f.write('Id,Share,Name\n1,0.5,Ann\n2,,""\n3,1.5,\n')
+    got = read_csv(spark, f"{scratch_dir}/t.csv")
+    assert [t for _, t in got.dtypes] == ["int", "double", "string"]
+    assert [tuple(r) for r in got.orderBy("Id").collect()] == [(1, 0.5, "Ann"), (2, None, ""), (3, 1.5, None)]

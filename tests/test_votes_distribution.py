@@ -102,3 +102,15 @@ def test_yearly_decay_weighs_answers_alike(spark):
     answers = spark.createDataFrame([(1, day(2020, 1, 1)), (2, day(2020, 12, 31, 23)), (3, day(2021, 1, 1))], "AnswerId long, AnswerDate timestamp_ntz")
     got = {(r.year, r.day): (r.answers, r.share) for r in v.upvote_decay_by_year(counts, answers).collect()}
     assert len(got) == 12 and got[2020, 0] == (2, 0.75) and got[2020, 1] == (2, 0.125) and got[2021, 5] == (1, 0.5) and got[2021, 0] == (1, 0.0)
+
+
+def test_percentile_jobs_read_no_bodies_and_match_the_feature_table(spark):
+    from forumlens.operators.features import post_activity, posting_user_reputation, user_reputation
+    from forumlens.plans.features_jobs import compute_user_features
+    from forumlens.sources.tables import read_table
+
+    folder = sf_dir("sf0.001")
+    slim = posting_user_reputation(post_activity(read_table(spark, folder, "posts"), with_metrics=False), user_reputation(read_table(spark, folder, "users")))
+    plan = slim._jdf.queryExecution().executedPlan().toString()
+    assert "Body" not in plan and "DisplayName" not in plan
+    assert sorted(slim.collect()) == sorted(compute_user_features(spark, folder).select("Id", "Reputation").collect())
