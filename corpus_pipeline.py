@@ -39,8 +39,9 @@ def redacted_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and topics have flatter shares of all words."""
-    rated = sampling_rates(docs.withColumn("__topic", topic(F.col("text"))), ["source", "lang", "__topic"], jobs.word_count(F.col("text")))
-    return rated.where(sampled(F.col("doc_id"), F.col("probability"))).select(docs.columns)
+    rated = sampling_rates(docs.withColumn("__topic", topic(F.col("text"))), ["source", "lang", "__topic"],
+                           jobs.word_count(F.col("text")), rate_col="__rate")
+    return rated.where(sampled(F.col("doc_id"), F.col("__rate"))).select(docs.columns)
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

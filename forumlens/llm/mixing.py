@@ -40,8 +40,8 @@ def topic(text: Column) -> Column:
 
 
 def sampling_rates(docs: DataFrame, dimensions: list[str], tokens: Column, targets: dict[str, DataFrame] | None = None,
-                   kept: float = KEPT, temper: float = TEMPER) -> DataFrame:
-    """``docs`` with the column ``probability``, the rate at which to sample each row.
+                   kept: float = KEPT, temper: float = TEMPER, rate_col: str = "probability") -> DataFrame:
+    """``docs`` with the column ``rate_col``, the rate at which to sample each row.
 
     Sampled rows hold about ``kept`` of all tokens, shared out over the values
     of every dimension as ``targets`` says: per dimension a table ``value, share``
@@ -50,12 +50,12 @@ def sampling_rates(docs: DataFrame, dimensions: list[str], tokens: Column, targe
     exceeds 1, so a value with too few tokens for its share gives all it has.
 
     Null is a value like any other, and null ``tokens`` count 0. An existing
-    column ``probability`` is replaced; an empty table stays empty.
+    column of that name is replaced; an empty table stays empty.
     """
     keys = [f"__key{i}" for i in range(len(dimensions))]
     # A prefix tells null from an empty value and makes every key joinable.
     own = {k: F.coalesce(F.concat(F.lit("="), F.col(f"`{d}`").cast("string")), F.lit("")) for k, d in zip(keys, dimensions)}
-    docs = docs.drop("probability")
+    docs = docs.drop(rate_col)
     cells = stored(docs.select(*(c.alias(k) for k, c in own.items()), F.coalesce(tokens, F.lit(0)).cast("double").alias("tokens"))
                    .groupBy(*keys).agg(F.sum("tokens").alias("tokens")), "cells")
     wanted = kept * (cells.agg(F.sum("tokens")).first()[0] or 0.0)
@@ -92,7 +92,7 @@ def sampling_rates(docs: DataFrame, dimensions: list[str], tokens: Column, targe
         before = worst
     keyed = docs.withColumns(own)
     rated = reduce(lambda table, k: table.join(factors[k].select(k, f"{k}_factor"), k, "left"), keys, keyed)
-    return rated.withColumn("probability", F.least(F.lit(1.0), rate)).select(*(F.col(f"`{c}`") for c in docs.columns), "probability")
+    return rated.select(*(F.col(f"`{c}`") for c in docs.columns), F.least(F.lit(1.0), rate).alias(rate_col))
 
 
 def sampled(key: Column, probability: Column, seed: int = 0) -> Column:
