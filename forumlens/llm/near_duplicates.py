@@ -81,13 +81,17 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
 def _unshared_limit(percent: int) -> Column:
     """Most values of a sketch that a document similar enough may lack.
 
-    Exact for sets that the sketch holds whole. For larger sets the number is
-    binomial, and the limit lies more than five standard deviations up.
+    Exact for sets that the sketch holds whole: a partner lacks either values
+    that it does not have, or also values that its own sketch has no room for.
+    Both together are at most the values of the union beyond the sketch size.
+    For larger sets the number is binomial, and the limit lies more than five
+    standard deviations up.
     """
     share = 1 - percent / 100
     spread = 5.5 * (SKETCH_SIZE * share * (1 - share)) ** 0.5
-    return F.when(F.col("n_shingles") <= SKETCH_SIZE, F.floor(F.col("n_shingles") * (100 - percent) / 100)).otherwise(
-        int(SKETCH_SIZE * share + spread)).cast("int")
+    size = F.col("n_shingles")
+    whole = F.greatest(F.floor(size * (100 - percent) / 100), F.floor(100 * size / percent) - SKETCH_SIZE)
+    return F.when(size <= SKETCH_SIZE, whole).otherwise(int(SKETCH_SIZE * share + spread)).cast("int")
 
 
 def _families(sketches: DataFrame, percent: int) -> DataFrame:

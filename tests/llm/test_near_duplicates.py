@@ -67,6 +67,17 @@ def test_groups_match_all_pairs(spark, monkeypatch, seed, block):
     assert got == expected_groups(rows)
 
 
+@pytest.mark.parametrize("percent,longer", [(85, 37), (80, 39), (80, 40)])
+def test_partner_of_a_whole_sketch_is_larger_than_the_sketch(spark, percent, longer):
+    rows = []
+    for pair in range(0, 100, 2):
+        words = [f"w{pair}x{i}" for i in range(longer + 4)]  # made-up texts of 32 and of ``longer`` shingles
+        rows += [(pair, " ".join(words[:36])), (pair + 1, " ".join(words))]
+    got = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent=percent).collect()
+    assert {r.n_shingles for r in got} == {32, longer}
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(100)}
+
+
 def test_null_ids_repeated_rows_and_empty_table(spark):
     text = "a b c d e f g"
     docs = spark.createDataFrame([(None, text), (2, text), (2, text), (1, text)], "doc_id long, text string")
