@@ -5,7 +5,8 @@ vector most likely lies in the query's cell or one beside it. For every cell
 the chance of that follows from the query's place in its own cell and the usual
 distance of a neighbour. Each table's cells are visited in that order until
 their chances add up, candidates of all tables are merged, and exact distances
-rank them.
+rank them. Queries whose neighbours turn out to lie farther away than usual are
+searched again on wider grids.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ PROJECTIONS = 8
 SUCCESS = 0.96
 #: Vectors, lowest hashes first, from which the usual distance is estimated.
 SAMPLE = 2_048
+#: Each wider grid is made for distances larger by this factor.
+WIDER = 1.5
 #: Index entries that one task compares.
 BLOCK_ROWS = 50_000
 _CELLS_KEPT = 1_024
@@ -96,17 +99,25 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, id_col: str = "vec_i
     grids = Grids(lengths["n"], _usual_distance(np.array([r.vector for r in sample]), k))
     # Of equal vectors only the k + 1 smallest ids can be among the k nearest others.
     copies = Window.partitionBy("vector").orderBy("vec_id")
-    index = (rows.select("vec_id", "vector").withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
-             .select("vec_id", "vector", F.explode(_buckets(F.col("vector"), grids, False)).alias("bucket")))
-    asked = rows.where("asks").select("vec_id", "vector")
-    probes = asked.select("vec_id", "vector", F.explode(_buckets(F.col("vector"), grids, True)).alias("bucket"))
-    found = stored(_compare(stored(index, "index"), probes, k), "found")
+    singles = rows.select("vec_id", "vector").withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
+    asked = stored(rows.where("asks").select("vec_id", "vector"), "asked")
+    placed = lambda table, on, probe: table.select("vec_id", "vector", F.explode(_buckets(F.col("vector"), on, probe)).alias("bucket"))
+    found = first = stored(_compare(stored(placed(singles, grids, False), "index"), placed(asked, grids, True), k), "found")
     # A query whose buckets held too few candidates is compared with every vector.
     enough = min(k, lengths["count"] - 1)
-    short = asked.join(found.groupBy(F.col("query_id").alias("vec_id")).count().where(F.col("count") >= enough), "vec_id", "left_anti")
+    short = asked.join(first.groupBy(F.col("query_id").alias("vec_id")).count().where(F.col("count") >= enough), "vec_id", "left_anti")
     if enough and short.head(1):
         everywhere = F.lit(0).cast("long").alias("bucket")
         found = found.union(_compare(rows.select("vec_id", "vector", everywhere), short.select("vec_id", "vector", everywhere), k)).distinct()
+    # The k-th distance found is no less than the true one, so a grid made for it finds the neighbours that the first one missed.
+    reach = first.groupBy(F.col("query_id").alias("vec_id")).agg(F.sort_array(F.collect_list("score")).alias("scores")).where(
+        F.size("scores") >= max(enough, 1)).select("vec_id", F.get("scores", F.lit(max(enough, 1) - 1)).alias("reach"))
+    far = stored(reach.where(F.col("reach") > grids.distance).select(
+        "vec_id", F.ceil(F.log(F.col("reach") / grids.distance) / math.log(WIDER)).cast("int").alias("step")), "far")
+    for step in sorted(r.step for r in far.select("step").distinct().collect()):
+        wide = Grids(lengths["n"], grids.distance * WIDER ** step)
+        again = asked.join(far.where(F.col("step") == step), "vec_id", "left_semi")
+        found = found.union(_compare(placed(singles, wide, False), placed(again, wide, True), k)).distinct()
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

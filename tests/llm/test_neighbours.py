@@ -40,6 +40,23 @@ def test_recall_order_and_odd_vectors(spark, monkeypatch, block):
     assert hits >= 0.9 * 10 * len(want)
 
 
+def test_recall_on_vectors_of_uneven_density(spark):
+    random = np.random.default_rng(5)
+    centres = random.normal(size=(20, 32))
+    dense = centres[np.arange(3_300) % 20] + 0.3 * random.normal(size=(3_300, 32))
+    vectors = np.concatenate([dense, random.normal(size=(2_700, 32))])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    recall = []
+    for query in range(0, len(vectors), 20):
+        nearest = np.argsort(((vectors - vectors[query]) ** 2).sum(1), kind="stable")[1:11]
+        recall.append(len(found[query] & set(nearest.tolist())) / 10)
+    assert np.mean(recall) >= 0.95
+    assert np.mean(sorted(recall)[:len(recall) // 4]) >= 0.8
+
+
 def test_fewer_candidates_than_asked_for_and_empty_table(spark):
     table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(4)] + [(None, [1.0, 1.0])], "vec_id long, embedding array<double>")
     got = neighbours.nearest_neighbours(table, F.col("vec_id") == 0).orderBy("rank").collect()
