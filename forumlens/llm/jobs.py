@@ -16,6 +16,7 @@ from forumlens.llm.pieces import Vocabulary, decoded, encoded
 from forumlens.llm.quality import fit_quality, quality_score
 from forumlens.llm.ranking import search
 from forumlens.llm.repeats import without_repeats
+from forumlens.llm.sharding import curve_sharded
 from forumlens.llm.storage import new_folder, read_table, stored
 from forumlens.llm.toxicity import fit_toxicity, toxicity_score
 from forumlens.llm.warc import read_warc, write_warc
@@ -98,6 +99,18 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def sharded_documents(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
+    """Shards of equally many documents that are alike in source, language and size.
+
+    ``size`` is the text's length in bytes plus one; a null text has no bytes.
+    """
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = stored(read_table(spark, data_dir, "documents").select(
+        "doc_id", "source", "lang", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32")), "sizes")
+    return curve_sharded(docs, ["source", "lang", "size"], "doc_id", shards).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
 def default_vocabulary() -> str:
     """Path of the piece file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE)
