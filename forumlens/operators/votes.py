@@ -12,7 +12,7 @@ per (post, day) map-side, and only those small counts meet the answers.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlens.functions.dates import calendar_days_between
@@ -22,6 +22,8 @@ UPVOTE = 2
 ANSWER = 2
 #: Days after posting whose upvotes are counted separately.
 MAX_DAY = 5
+#: Posts in a weekly list.
+TOP_POSTS = 10
 
 
 def current_answers(posts: DataFrame) -> DataFrame:
@@ -64,11 +66,18 @@ def _day_count(lag: Column, n: Column, day: int) -> Column:
     return F.sum(F.when(lag == day, n).otherwise(F.lit(0))).cast("bigint").alias(f"num{day}day")
 
 
+def daily_upvotes(upvotes: DataFrame) -> DataFrame:
+    """Number of upvotes per post and day: (PostId, VoteDay, n)."""
+    return upvotes.groupBy("PostId", F.to_date("CreationDate").alias("VoteDay")).agg(F.count("*").alias("n"))
+
+
 def vote_lag_counts(votes: DataFrame, answers: DataFrame, max_day: int = MAX_DAY) -> DataFrame:
     """Per answer with an upvote: all its upvotes and those at lag 0..max_day."""
-    daily = distinct_upvotes(votes).groupBy(
-        "PostId", F.to_date("CreationDate").alias("VoteDay")
-    ).agg(F.count("*").alias("n"))
+    return lag_counts_of_days(daily_upvotes(distinct_upvotes(votes)), answers, max_day)
+
+
+def lag_counts_of_days(daily: DataFrame, answers: DataFrame, max_day: int = MAX_DAY) -> DataFrame:
+    """The lag counts of answers from their upvotes per day."""
     joined = daily.join(answers, daily.PostId == answers.AnswerId, "inner")
     lag = F.datediff(F.col("VoteDay"), F.to_date("AnswerDate"))
     return (
@@ -81,6 +90,20 @@ def vote_lag_counts(votes: DataFrame, answers: DataFrame, max_day: int = MAX_DAY
     )
 
 
+def weekly_top_posts(daily: DataFrame, posts: DataFrame, top: int = TOP_POSTS) -> DataFrame:
+    """The most upvoted posts of every week from Monday to Sunday: (week, position, PostId, upvotes).
+
+    Only posts whose Id is in ``posts`` take part. Of equally upvoted posts the
+    smaller Id comes first. Spark keeps ``top`` posts per week and task before the
+    shuffle, so a busy week does not gather its posts in one task.
+    """
+    weekly = daily.groupBy(F.trunc("VoteDay", "week").alias("week"), "PostId").agg(F.sum("n").alias("upvotes"))
+    known = weekly.join(posts.select(F.col("Id").alias("PostId")), "PostId", "left_semi")
+    order = Window.partitionBy("week").orderBy(F.col("upvotes").desc(), "PostId")
+    return known.withColumn("position", F.row_number().over(order)).where(F.col("position") <= top).select(
+        "week", "position", "PostId", "upvotes")
+
+
 def mean_upvote_share(lag_counts: DataFrame, max_day: int = MAX_DAY) -> DataFrame:
     """One row: for each day, the mean over answers of that day's upvotes over all upvotes."""
     return lag_counts.agg(
@@ -160,3 +183,12 @@ FROM (SELECT unnest([0, 1, 2, 3, 4, 5]) AS d,
              unnest([num0day, num1day, num2day, num3day, num4day, num5day]) AS share FROM shares)
 """
 UPVOTE_DECAY_SQL = _UPVOTE_LAGS_CTE + DECAY_SERIES_SQL
+
+WEEKLY_TOP_POSTS_SQL = f"""
+WITH up AS (SELECT DISTINCT Id, PostId, CreationDate FROM votes WHERE VoteTypeId = 2),
+weekly AS (
+  SELECT CAST(date_trunc('week', CreationDate) AS DATE) AS week, PostId, count(*) AS upvotes
+  FROM up WHERE PostId IN (SELECT Id FROM posts) GROUP BY ALL)
+SELECT week, CAST(row_number() OVER (PARTITION BY week ORDER BY upvotes DESC, PostId) AS INTEGER) AS position, PostId, upvotes
+FROM weekly QUALIFY position <= {TOP_POSTS}
+"""

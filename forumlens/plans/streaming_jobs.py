@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forumlens import schemas
 from forumlens.operators import features as feat
 from forumlens.operators import votes as v
-from forumlens.sources.store import write_table
+from forumlens.sources.store import materialize, write_table
 from forumlens.sources.tables import read_table
 from forumlens.streaming import activity, features, post_ingest
 from forumlens.streaming import votes as vstream
@@ -38,7 +38,7 @@ def run_user_activity_counts(spark: SparkSession, data_dir: str, max_files_per_t
     root, checkpoint = job_paths(spark, "stream_user_activity_counts", data_dir)
     posts = table_stream(spark, data_dir, "posts", schemas.POSTS, max_files_per_trigger)
     activity.start_activity_counts(posts, root + "/counts", checkpoint).awaitTermination()
-    return read_current(spark, root + "/counts", activity.COUNTS_SCHEMA)
+    return activity.read_activity_counts(spark, root + "/counts")
 
 
 def stream_user_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,10 +66,10 @@ def run_vote_lag_counts(spark: SparkSession, data_dir: str, job: str = "stream_v
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream votes into per-answer upvote lag counts until caught up; return the counts."""
     root, checkpoint = job_paths(spark, job, data_dir)
-    answers = write_table(v.current_answers(read_table(spark, data_dir, "posts")), root + "/answers")
     votes = table_stream(spark, data_dir, "votes", schemas.VOTES, max_files_per_trigger)
-    vstream.start_vote_lag_counts(votes, answers, root + "/lag_counts", checkpoint).awaitTermination()
-    return read_current(spark, root + "/lag_counts", schemas.LAG_COUNTS)
+    vstream.start_daily_upvotes(votes, root + "/daily_upvotes", checkpoint).awaitTermination()
+    daily = vstream.read_daily_upvotes(spark, root + "/daily_upvotes")
+    return v.lag_counts_of_days(daily, materialize(v.current_answers(read_table(spark, data_dir, "posts"))))
 
 
 def stream_vote_lag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +77,20 @@ def stream_vote_lag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_vote_lag_counts(spark, data_dir)
 
 
+def run_weekly_top_posts(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream votes into the weekly lists of top posts until caught up; return the lists."""
+    root, checkpoint = job_paths(spark, "stream_weekly_top_posts", data_dir)
+    posts = materialize(read_table(spark, data_dir, "posts").select("Id").distinct())
+    votes = table_stream(spark, data_dir, "votes", schemas.VOTES, max_files_per_trigger)
+    vstream.start_weekly_top_posts(votes, posts, root + "/daily_upvotes", root + "/lists", checkpoint).awaitTermination()
+    return vstream.read_weekly_top_posts(spark, root + "/lists")
+
+
+def stream_weekly_top_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most upvoted posts of every week, kept current by streaming votes, posts read whole."""
+    return run_weekly_top_posts(spark, data_dir)
+
+
 def stream_upvote_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upvote decay series over the lag counts kept by streaming votes."""
     counts = run_vote_lag_counts(spark, data_dir, job="stream_upvote_decay")

@@ -53,11 +53,6 @@ FEATURES = (
     "top_user int"
 )
 
-LAG_COUNTS = (
-    "AnswerId bigint, len bigint, num0day bigint, num1day bigint, num2day bigint, "
-    "num3day bigint, num4day bigint, num5day bigint"
-)
-
 #: Predictors of the top-user model, in the order the analysis lists them.
 MODEL_FEATURES = [
     "Answer_Counts",

@@ -67,6 +67,15 @@ def latest_version(spark: SparkSession, path: str) -> Version | None:
     return min((v for v in committed if v.number == top), key=lambda v: v.path)
 
 
+def committed_versions(spark: SparkSession, path: str, after: int = -1) -> list[Version]:
+    """One committed attempt at each version numbered above ``after``, oldest first."""
+    by_number = {}
+    for v in list_versions(spark, path):
+        if v.committed and v.number > after:
+            by_number.setdefault(v.number, v)
+    return list(by_number.values())
+
+
 def committed_version(spark: SparkSession, path: str, number: int) -> Version | None:
     """The committed version numbered ``number``, or None."""
     for v in list_versions(spark, path):

@@ -3,20 +3,19 @@
 A post counts once, with the type and owner of its current version. A
 stateful operator keyed by post Id keeps each post's current version in the
 state store and emits +1/-1 count changes when a newer version replaces it
-(an exact repeat emits nothing). Each micro-batch's changes are summed per
-owner and merged into the stored counts as a new version numbered by the
-batch id, so a replayed batch is skipped.
+(an exact repeat emits nothing). Each micro-batch writes its changes, summed
+per owner, and readers total them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from forumlens.operators.snapshot import CURRENT_POSTS_SQL
-from forumlens.streaming.common import commit, previous
+from forumlens.streaming.sums import add_changes, merge_changes, read_sums
 from forumlens.streaming.version_state import track_versions
 
 COUNTS_SCHEMA = "OwnerUserId bigint, answers bigint, questions bigint"
@@ -46,25 +45,20 @@ def count_changes(posts: DataFrame) -> DataFrame:
     )
 
 
-def merge_counts(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Stored per-owner counts plus a batch of +1/-1 changes; owners left with nothing drop out."""
-    both = stored.unionByName(changes.select("OwnerUserId", "answers", "questions"))
-    summed = both.groupBy("OwnerUserId").agg(
-        F.sum("answers").cast("bigint").alias("answers"),
-        F.sum("questions").cast("bigint").alias("questions"),
-    )
-    return summed.where((F.col("answers") > 0) | (F.col("questions") > 0))
+def read_activity_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Per-owner counts over all posts streamed so far; owners left with nothing drop out."""
+    return read_sums(spark, table, COUNTS_SCHEMA, ["OwnerUserId"]).where("answers > 0 OR questions > 0")
 
 
 def start_activity_counts(posts: DataFrame, table: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Start the stream that keeps per-owner counts in the versioned table ``table``."""
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        stored = previous(spark, table, batch_id, COUNTS_SCHEMA)
-        commit(merge_counts(stored, batch), table, batch_id)
+    """Start the stream that adds to the per-owner counts in ``table``."""
+    def add(batch: DataFrame, batch_id: int) -> None:
+        summed = batch.groupBy("OwnerUserId").agg(F.sum("answers").alias("answers"), F.sum("questions").alias("questions"))
+        add_changes(summed, table, batch_id)
 
-    writer = count_changes(posts).writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    merge_changes(posts.sparkSession, table, COUNTS_SCHEMA, ["OwnerUserId"])
+    writer = count_changes(posts).writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

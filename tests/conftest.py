@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from datetime import date, datetime, time
 
 import duckdb
 import pandas as pd
@@ -71,11 +72,14 @@ def _same(a, b, rel: float, abs_tol: float) -> bool:
         return a_null and b_null
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
-    if hasattr(a, "to_pydatetime"):
-        a = a.to_pydatetime()
-    if hasattr(b, "to_pydatetime"):
-        b = b.to_pydatetime()
-    return a == b
+    return _moment(a) == _moment(b)
+
+
+def _moment(value):
+    """Dates and timestamps of any library as plain timestamps; DuckDB's dates arrive as midnights."""
+    if hasattr(value, "to_pydatetime"):
+        return value.to_pydatetime()
+    return datetime.combine(value, time()) if type(value) is date else value
 
 
 def _rows(pdf: pd.DataFrame, cols: list[str]) -> list[tuple]:

@@ -9,7 +9,8 @@ import pytest
 from forumlens.plans import streaming_jobs
 from tests.conftest import sf_dir
 
-JOBS = ["stream_post_dump_ingest", "stream_user_activity_counts", "stream_user_features", "stream_vote_lag_counts", "stream_upvote_decay"]
+JOBS = ["stream_post_dump_ingest", "stream_user_activity_counts", "stream_user_features", "stream_vote_lag_counts",
+        "stream_upvote_decay", "stream_weekly_top_posts"]
 
 
 @pytest.mark.parametrize("job", JOBS)

@@ -66,6 +66,43 @@ def test_vote_streams_count_late_and_repeated_votes_once(spark, scratch_dir):
     assert_frames_match(decay, _expected(v.UPVOTE_DECAY_SQL, src), key=["day"])
 
 
+def test_weekly_lists_change_with_late_votes(spark, scratch_dir):
+    src = sf_dir("odd")
+    _whole(src, scratch_dir, "posts")
+    for parts in ([0, 1, 2], [3, 4], [5]):
+        _chunks(f"{src}/votes.parquet", scratch_dir, "votes", 6, parts)
+        got = jobs.run_weekly_top_posts(spark, scratch_dir, max_files_per_trigger=1)
+    assert_frames_match(got, _expected(v.WEEKLY_TOP_POSTS_SQL, src), key=["week", "position"])
+
+
+def test_votes_before_their_post_count_once_it_arrives(spark, scratch_dir):
+    src = sf_dir("sf0.001")
+    _whole(src, scratch_dir, "votes")
+    posts = pq.read_table(f"{src}/posts.parquet")
+    path = os.path.join(scratch_dir, "posts.parquet")
+    for seen in (posts.slice(posts.num_rows // 2), posts):
+        pq.write_table(seen, path)
+        spark.catalog.refreshByPath(path)
+        lags = jobs.run_vote_lag_counts(spark, scratch_dir)
+        lists = jobs.run_weekly_top_posts(spark, scratch_dir)
+        assert_frames_match(lags, _expected(v.VOTE_LAG_COUNTS_SQL, scratch_dir), key=["AnswerId"])
+        assert_frames_match(lists, _expected(v.WEEKLY_TOP_POSTS_SQL, scratch_dir), key=["week", "position"])
+
+
+def test_a_batch_writes_only_its_own_counts(spark, scratch_dir):
+    from forumlens.streaming.sums import add_changes, merge_changes, read_sums
+
+    schema, path = "k long, n long", f"{scratch_dir}/sums"
+    rows = [[(k, 1) for k in range(100)], [(5, 2)], [(5, 2)]]
+    for batch_id, changes in zip((0, 1, 1), rows):
+        folder = add_changes(spark.createDataFrame(changes, schema), path, batch_id)
+    assert spark.read.parquet(folder).count() == 1
+    for _ in range(2):
+        got = {row.k: row.n for row in read_sums(spark, path, schema, ["k"]).collect()}
+        assert got == {k: 3 if k == 5 else 1 for k in range(100)}
+        merge_changes(spark, path, schema, ["k"])
+
+
 def test_post_dump_stream_in_any_file_order(spark, scratch_dir):
     src = sf_dir("sf0.01")
     _chunks(f"{src}/post_lines.parquet", scratch_dir, "post_lines", 3, [2])
