@@ -11,8 +11,8 @@ copies of a string meet in the task that its anchor names.
    whose suffixes follow different bytes is a maximal repeat, and all suffixes
    in it are occurrences.
 
-What is equal within one batch is settled there, so a line that a third of all
-documents hold reaches a task once per batch.
+What is equal within a few megabytes of text is settled there, so a line that a
+third of all documents hold reaches a task once for each of them.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ ANCHOR_BYTES = 24
 TEXT_PER_TASK = 3 << 20
 #: Bytes of text whose anchors are found together; their hashes fit in a core's cache.
 CACHED_BYTES = 1 << 17
+#: Bytes of text whose anchors a task holds at once; equal ones among them are settled there.
+HELD_BYTES = 6 << 20
 
 _PACKED = "task long, ids binary, owner binary, number binary, length binary, content binary"
 
@@ -99,9 +101,16 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndar
     return grams[chosen[first]], owner, starts[first], starts[last]
 
 
+def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in runs of about ``HELD_BYTES`` of text; a longer text is a run of its own."""
+    for batch in batches:
+        for row, end, _, _ in text_chunks(batch.column("text"), HELD_BYTES):
+            yield batch.slice(row, end - row)
+
+
 def _anchors_by_task(least: int, tasks: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _held(batches):
             ids = batch.column("doc_id").to_numpy()
             found = [(code, row + owner) for row, _, data, offsets in text_chunks(batch.column("text"), CACHED_BYTES)
                      for code, owner, _, _ in [_anchors(data, offsets, least)]]
@@ -128,7 +137,7 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
 
 def _passages_by_task(least: int, tasks: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _held(batches):
             ids, shared = batch.column("doc_id").to_numpy(), batch.column("anchors")
             texts, found, reached = [], [], 0
             for row, end, data, offsets in text_chunks(batch.column("text"), CACHED_BYTES):
