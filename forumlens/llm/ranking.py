@@ -22,7 +22,7 @@ from forumlens.llm.words import ranges, text_chunks, word_hashes
 
 K1, B = 1.2, 0.75
 #: Bytes of text in a shard, queries that meet a shard in one task, and documents in a block.
-SHARD_BYTES = 64 << 20
+SHARD_BYTES = 24 << 20
 QUERY_BLOCK = 8_192
 BLOCK = 32
 
@@ -75,14 +75,15 @@ class Shard:
 
     def __init__(self, ids: np.ndarray, texts: pa.ChunkedArray, average: float):
         order = np.argsort(ids, kind="stable")
-        place = np.empty(len(ids), np.int64)
+        place = np.empty(len(ids), np.int32)
         place[order] = np.arange(len(ids))
         self.ids = ids[order]
-        parts = [(place[row + owner], term, times, length[owner]) for row, owner, term, times, length in _counted(texts)]
-        owner, term, times, length = (np.concatenate(p) for p in zip(*parts))
-        order = np.lexsort((owner, term))
-        self.owner, term = owner[order].astype(np.int32), term[order]
-        self.gain = (times * (K1 + 1) / (times + K1 * (1 - B + B * length / average)))[order]
+        parts = [(place[row + owner], term, times * (K1 + 1) / (times + K1 * (1 - B + B * length[owner] / average)))
+                 for row, owner, term, times, length in _counted(texts)]
+        self.owner, term, self.gain = (np.concatenate(p) for p in zip(*parts))
+        del parts
+        order = np.lexsort((self.owner, term))
+        self.owner, term, self.gain = self.owner[order], term[order], self.gain[order]
         new = np.ones(len(term), bool)
         new[1:] = (term[1:] != term[:-1]) | (self.owner[1:] // BLOCK != self.owner[:-1] // BLOCK)
         self.begin = np.append(np.flatnonzero(new), len(term))
