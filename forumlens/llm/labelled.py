@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,16 +11,16 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> tuple[pa.ChunkedArray, pa.ChunkedArray]:
-    """(texts, 0/1 labels) of at most ``rows`` labelled documents that are not held out.
+def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """``text`` and 0/1 ``label`` of at most ``rows`` labelled documents that are not held out.
 
     The documents are those whose ids hash lowest, whatever the partitioning.
+    Models turn the texts into numbers on the executors, so that no text reaches
+    the driver.
     """
     chosen = (labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label"))
               .where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
               .groupBy("doc_id").agg(F.max("label").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
     # At most ``rows`` pairs of numbers, so broadcasting them is safe at any corpus size.
-    table = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(chosen), "doc_id")
-             .select("text", "label").toArrow())
-    return table.column("text"), table.column("label")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(chosen), "doc_id").select("text", "label")

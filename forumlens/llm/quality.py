@@ -79,8 +79,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> BoostedTrees:
 
     Without any usable label every text gets the same neutral score.
     """
-    texts, good = training_sample(docs, labels, "quality", TRAINING_ROWS)
-    return _boost(document_statistics(texts), good.to_numpy().astype(np.float64))
+    @F.arrow_udf("array<double>")
+    def statistics(texts: pa.Array) -> pa.Array:
+        return pa.array(list(document_statistics(texts)), pa.list_(pa.float64()))
+
+    sample = training_sample(docs, labels, "quality", TRAINING_ROWS).select(statistics("text").alias("statistics"), "label").toArrow()
+    values = sample.column("statistics").combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    return _boost(values.reshape(len(sample), -1) if len(sample) else np.zeros((0, 0)), sample.column("label").to_numpy().astype(np.float64))
 
 
 def document_statistics(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:

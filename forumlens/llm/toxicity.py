@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.llm.labelled import training_sample
+from forumlens.llm.storage import stored
 from forumlens.llm.words import mixed, powers, prefix_hash, text_chunks, word_bounds, _WORD_CODES
 
 #: Labelled documents used for training, terms kept in the model and length of a term's vector.
@@ -70,27 +71,29 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
     Without any usable label the model has no terms and gives every text the
     same low score.
     """
-    texts, toxic = training_sample(docs, labels, "toxic", TRAINING_ROWS)
-    truth = toxic.to_numpy().astype(np.float64)
-    if not len(truth):
-        return _train(np.empty(0, np.int64), np.zeros((0, 0), np.float32), truth)
-    sizes, buckets = (np.concatenate(x) for x in zip(*_terms(texts)))
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    terms, inverse = np.unique(buckets, return_inverse=True)
-    documents = np.bincount(inverse, minlength=len(terms))
-    toxic_documents = np.bincount(inverse, truth[owner], minlength=len(terms))
+    @F.arrow_udf("array<int>")
+    def terms(texts: pa.Array) -> pa.Array:
+        found = [part for rows, buckets in _terms(texts) for part in np.split(buckets, np.cumsum(rows)[:-1])]
+        return pa.array(found, pa.list_(pa.int32()))
+
+    sample = stored(training_sample(docs, labels, "toxic", TRAINING_ROWS).select(terms("text").alias("terms"), "label"), "terms")
+    rows, share = sample.agg(F.count("*"), F.avg("label")).first()
     # Terms whose share of toxic documents departs most from the overall share, in standard deviations.
-    share = truth.mean()
-    spread = np.sqrt(documents * share * (1 - share)) + 0.5
-    departure = np.abs(toxic_documents - documents * share) / spread * (documents > 1)
-    order = np.argsort(-departure, kind="stable")[:TERMS]
-    chosen = np.sort(order[departure[order] >= LEAST_DEPARTURE])
-    column = np.full(len(terms), -1)
-    column[chosen] = np.arange(len(chosen))
-    present = np.zeros((len(sizes), len(chosen)), np.float32)
-    known = column[inverse] >= 0
-    present[owner[known], column[inverse][known]] = 1
-    return _train(terms[chosen], present, truth)
+    share = share or 0.0
+    departure = F.abs(F.sum("label") - F.count("*") * share) / (F.sqrt(F.count("*") * share * (1 - share)) + 0.5)
+    chosen = [row.term for row in sample.select(F.explode("terms").alias("term"), "label").groupBy("term")
+              .agg(F.count("*").alias("documents"), departure.alias("departure"))
+              .where((F.col("documents") > 1) & (F.col("departure") >= LEAST_DEPARTURE))
+              .orderBy(F.desc("departure"), "term").limit(TERMS).collect()]
+    chosen = np.sort(np.array(chosen, np.int64))
+    # Of each document only the chosen terms reach the driver.
+    known = sample.select(F.array_intersect("terms", F.lit(chosen.tolist()).cast("array<int>")).alias("terms"), "label").toArrow()
+    present = np.zeros((rows, len(chosen)), np.float32)
+    lists = known.column("terms").combine_chunks()
+    if rows:
+        owner = np.repeat(np.arange(rows), lists.value_lengths().to_numpy())
+        present[owner, np.searchsorted(chosen, lists.flatten().to_numpy(zero_copy_only=False))] = 1
+    return _train(chosen, present, known.column("label").to_numpy().astype(np.float64))
 
 
 def _terms(texts: pa.Array | pa.ChunkedArray):
