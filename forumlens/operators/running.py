@@ -103,16 +103,17 @@ def running_totals(
     return out
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> DataFrame:
-    """One row with column ``q<i>`` holding the ``probs[i]`` quantile of ``column``.
+def exact_quantiles(df: DataFrame, column: str, probs: list[float], by: list[str] = ()) -> DataFrame:
+    """One row per ``by`` group (one in all without any) with column ``q<i>`` holding the ``probs[i]`` quantile of ``column``.
 
     Linear interpolation between order statistics at rank p·(n-1), as
     NumPy's default. Works on the table of distinct values with their counts,
-    so memory follows the number of distinct values, spread over tasks.
+    so memory follows the number of distinct values, spread over tasks; the
+    values of a large group are spread likewise. Groups without a value have no row.
     """
     values = df.where(F.col(column).isNotNull())
-    freq = values.groupBy(F.col(column).alias("v")).agg(F.count("*").alias("n"))
-    run = running_totals(freq, "v", ["n"])
+    freq = values.groupBy(*by, F.col(column).alias("v")).agg(F.count("*").alias("n"))
+    run = running_totals(freq, "v", ["n"], by)
     picks = []
     for i, p in enumerate(probs):
         rank = F.lit(p) * (F.col("n_total") - 1)
@@ -120,8 +121,9 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> DataFrame
             hit = (F.col("n_before") <= r) & (r < F.col("n_through"))
             picks.append(F.max(F.when(hit, F.col("v"))).alias(f"_{side}{i}"))
         picks.append(F.max(rank - F.floor(rank)).alias(f"_frac{i}"))
-    row = run.agg(*picks)
+    row = run.groupBy(*by).agg(*picks)
     return row.select(
+        *by,
         *[
             (
                 F.col(f"_lo{i}").cast("double")

@@ -23,6 +23,11 @@ def _activity(spark: SparkSession, data_dir: str):
         return activity.result(), reputation.result()
 
 
+def _current_posts(spark: SparkSession, data_dir: str, with_metrics: bool) -> DataFrame:
+    """Current posts for jobs that read them only once."""
+    return feat.post_activity(read_table(spark, data_dir, "posts"), with_metrics)
+
+
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current posts without body metrics, for jobs that need no body; the bodies are not read."""
     return materialize(feat.post_activity(read_table(spark, data_dir, "posts"), with_metrics=False))
@@ -51,24 +56,22 @@ def post_body_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers written per owner, answers to missing questions included."""
-    return feat.answer_counts(_posts(spark, data_dir))
+    return feat.answer_counts(_current_posts(spark, data_dir, with_metrics=False))
 
 
 def question_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questions asked per owner."""
-    return feat.question_counts(_posts(spark, data_dir))
+    return feat.question_counts(_current_posts(spark, data_dir, with_metrics=False))
 
 
 def average_post_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean word count of each owner's posts of any type."""
-    activity, _ = _activity(spark, data_dir)
-    return feat.average_post_length(activity)
+    return feat.average_post_length(_current_posts(spark, data_dir, with_metrics=True))
 
 
 def average_math_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unweighted mean math density of each owner's posts of any type."""
-    activity, _ = _activity(spark, data_dir)
-    return feat.average_math_ratio(activity)
+    return feat.average_math_ratio(_current_posts(spark, data_dir, with_metrics=True))
 
 
 def average_op_reputation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens import schemas
-from forumlens.config import table_path
+from forumlens.config import output_root, table_path
 from forumlens.operators import distribution as dist
 from forumlens.operators import features as feat
+from forumlens.operators.column_types import column_types
 from forumlens.operators.integrity import integrity_report
 from forumlens.operators.snapshot import latest_users
 from forumlens.plans import distribution_jobs, ingest_jobs, model_jobs, votes_jobs
@@ -33,18 +34,27 @@ def forum_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def users_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current users exported as CSV with a header and read back with the users schema."""
     current = latest_users(read_table(spark, data_dir, "users"))
-    path = table_path(spark, "users_csv")
-    write_csv(current, path)
-    return read_csv(spark, path, schemas.USERS)
+    return read_csv(spark, write_csv(current, output_root(spark), "users"), schemas.USERS)
 
 
 def features_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled feature table as CSV with a header, read back with its schema."""
-    path = table_path(spark, "user_features_csv")
-    write_csv(compute_user_features(spark, data_dir), path)
+    path = write_csv(compute_user_features(spark, data_dir), output_root(spark), "user_features")
     return read_csv(spark, path, schemas.FEATURES)
 
 
+def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the forum tables as CSV and find each column's type from all its values."""
+    found = []
+    for name in ("posts", "users", "votes", "badges"):
+        table = read_table(spark, data_dir, name)
+        path = write_csv(table, f"{output_root(spark)}/untyped", name)
+        # The column names come from the header; every value is read as text.
+        texts = read_csv(spark, path, ", ".join(f"`{column}` string" for column in table.columns))
+        found.append(column_types(texts).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def merge_by_key(stored: DataFrame, fresh: DataFrame, key: str = "Id") -> DataFrame:
     """Upsert: fresh rows replace stored rows of the same key, stored keys absent from fresh stay."""
     kept = stored.join(fresh.select(key), key, "left_anti")

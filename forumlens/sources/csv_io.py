@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.sources.store import latest_version, write_version
-
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 #: What the reader substitutes for an unquoted empty field (a NULL) before Spark turns it
@@ -35,13 +33,19 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as a new committed CSV version under ``path``; returns the folder."""
-    return write_version(df, path, fmt="csv", options=CSV_OPTIONS)
+def write_csv(df: DataFrame, folder: str, name: str) -> str:
+    """Write ``df`` as the export ``name`` below ``folder`` and return its path.
+
+    An earlier export of that name is replaced as a whole, so any tool that reads
+    the path finds only the newest rows. Nothing else in ``folder`` is touched.
+    """
+    path = f"{folder.rstrip('/')}/{name}.csv"
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, integers_from_floats: bool = False) -> DataFrame:
-    """Read a CSV folder (or the newest version under a versioned path) .
+    """Read a CSV file or folder.
 
     Without a ``schema`` the column types are inferred, which reads the files
     once more; jobs that know their columns should declare them.
@@ -51,15 +55,13 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, integers
     """
     if integers_from_floats and schema is None:
         raise ValueError("integers_from_floats needs a schema that says which columns are integers")
-    v = latest_version(spark, path)
-    folder = v.path if v is not None else path
     if integers_from_floats:
-        return _read_integers_from_floats(spark, folder, schema)
+        return _read_integers_from_floats(spark, path, schema)
     reader = spark.read.schema(schema) if schema else spark.read.option("inferSchema", "true")
     for k, val in CSV_OPTIONS.items():
         if k not in ("emptyValue", "nullValue"):
             reader = reader.option(k, val)
-    return reader.option("nullValue", NULL_MARKER).option("emptyValue", "").csv(folder)
+    return reader.option("nullValue", NULL_MARKER).option("emptyValue", "").csv(path)
 
 
 def _read_integers_from_floats(spark: SparkSession, folder: str, schema: str) -> DataFrame:

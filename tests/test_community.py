@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from forumlens.operators.similar_questions import NEAR_DUPLICATE_QUESTIONS_SQL, phrases, similar_sets
+from forumlens.operators import tags
 from forumlens.operators.standing import ANSWER_LINKS_SQL, link_rank
 from forumlens.plans import community_jobs
 from tests.conftest import assert_frames_match, duck_query, sf_dir
@@ -76,3 +77,10 @@ def test_phrases_ignore_case_and_punctuation(spark):
     sizes = spark.createDataFrame(list(enumerate(texts)), "id long, text string").select(phrases("text").alias("p")).collect()
     assert sorted(sizes[0].p) == sorted(sizes[1].p) and len(sizes[0].p) == 3
     assert [row.p for row in sizes[2:4]] == [[], []] and not sizes[4].p and len(sizes[5].p) == 2
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_tag_reports_match_sql(spark, scale):
+    folder = sf_dir(scale)
+    assert_frames_match(community_jobs.tag_experts(spark, folder), duck_query(tags.TAG_EXPERTS_SQL, folder), key=["tag", "position"])
+    assert_frames_match(community_jobs.tag_answer_report(spark, folder), duck_query(tags.TAG_ANSWER_REPORT_SQL, folder), key=["tag"])

@@ -41,9 +41,42 @@ def test_csv_keeps_awkward_text(spark, scratch_dir):
     # Made-up names with blanks, quotes, commas, line breaks, NA, empty text and NULL.
     rows = [(1, "  padded  "), (2, 'say "hi", ok'), (3, "line\nbreak"), (4, "NA"), (5, ""), (6, None), (7, "ß漢")]
     df = spark.createDataFrame(rows, "Id long, DisplayName string")
-    write_csv(df, scratch_dir + "/t")
-    back = sorted(read_csv(spark, scratch_dir + "/t", "Id long, DisplayName string").collect())
+    for earlier in (df.union(df), df):
+        path = write_csv(earlier, scratch_dir, "names")
+    back = sorted(read_csv(spark, path, "Id long, DisplayName string").collect())
     assert [tuple(r) for r in back] == rows
+    # Any other tool finds the newest export only.
+    assert spark.read.option("header", "true").option("multiLine", "true").option("recursiveFileLookup", "true").csv(path).count() == len(rows)
+
+
+def test_types_fit_all_values(spark):
+    from forumlens.operators.column_types import column_types
+
+    # Made-up columns, each with the type that its values allow.
+    columns = {
+        "bigint": ["1", "-5", "+7", None, "9223372036854775807"], "double": ["1", "2.5", "", "-1e3", "9223372036854775808"],
+        "timestamp_ntz": ["2020-01-02T03:04:05.678901", None, "", "2020-02-29T00:00:00", None], "boolean": ["true", "FALSE", None, "True", ""],
+        "string": ["1", "NA", None, "2", "3"], "string ": [None, "", None, "", None], "string  ": ["2021-02-29T00:00:00", "2020-01-01T00:00:00", None, None, None]}
+    table = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"`{name}` string" for name in columns))
+    got = column_types(table).collect()
+    assert [(row.type, row.position) for row in got] == [(name.strip(), i + 1) for i, name in enumerate(columns)]
+    assert [(row.rows, row.missing) for row in got] == [(5, sum(not value for value in values)) for values in columns.values()]
+    assert {row.type for row in column_types(table.limit(0)).collect()} == {"string"}
+
+
+def test_exported_tables_keep_their_types(spark):
+    folder = sf_dir("odd")
+    got = {(row.table_name, row.column_name): row for row in maintenance_jobs.csv_type_inference(spark, folder).collect()}
+    kinds = {"int": "bigint"}
+    for name in ("posts", "users", "votes", "badges"):
+        table = spark.read.parquet(f"{folder}/{name}.parquet")
+        rows = table.count()
+        for i, (column, kind) in enumerate(table.dtypes):
+            row = got.pop((name, column))
+            assert (row.type, row.position, row.rows) == (kinds.get(kind, kind), i + 1, rows)
+            empty = f"`{column}` is null" + (f" or `{column}` = ''" if kind == "string" else "")
+            assert row.missing == table.where(empty).count()
+    assert not got
 
 
 def test_features_csv_export_is_exact(spark):
