@@ -9,9 +9,13 @@ microseconds.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumlens.sources.store import put_in_place
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 #: What the reader substitutes for an unquoted empty field (a NULL) before Spark turns it
@@ -36,11 +40,14 @@ CSV_OPTIONS = {
 def write_csv(df: DataFrame, folder: str, name: str) -> str:
     """Write ``df`` as the export ``name`` below ``folder`` and return its path.
 
-    An earlier export of that name is replaced as a whole, so any tool that reads
-    the path finds only the newest rows. Nothing else in ``folder`` is touched.
+    The path holds only the newest export, whatever tool reads it. The rows are
+    written elsewhere first, so a stopped export changes nothing, and an earlier
+    export is moved aside, not deleted.
     """
     path = f"{folder.rstrip('/')}/{name}.csv"
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    fresh = f"{path}-{uuid.uuid4().hex[:12]}"
+    df.write.options(**CSV_OPTIONS).csv(fresh)
+    put_in_place(df.sparkSession, fresh, path)
     return path
 
 

@@ -39,6 +39,15 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def put_in_place(spark: SparkSession, fresh: str, path: str) -> None:
+    """Move the folder ``fresh`` to ``path``; what was there stays beside it under a name of its own."""
+    fs, target, jvm = _fs(spark, path)
+    if fs.exists(target) and not fs.rename(target, jvm.org.apache.hadoop.fs.Path(f"{path}-replaced-{uuid.uuid4().hex[:12]}")):
+        raise OSError(f"cannot move the earlier {path} aside")
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(fresh), target):
+        raise OSError(f"cannot move {fresh} to {path}")
+
+
 def list_versions(spark: SparkSession, path: str) -> list[Version]:
     """Every version folder of the table at ``path``, committed or not, oldest first."""
     fs, hpath, jvm = _fs(spark, path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from forumlens.operators import features as feat
@@ -47,6 +49,8 @@ def test_csv_keeps_awkward_text(spark, scratch_dir):
     assert [tuple(r) for r in back] == rows
     # Any other tool finds the newest export only.
     assert spark.read.option("header", "true").option("multiLine", "true").option("recursiveFileLookup", "true").csv(path).count() == len(rows)
+    earlier = [name for name in os.listdir(scratch_dir) if "replaced" in name]
+    assert len(earlier) == 1 and len(os.listdir(scratch_dir)) == 2
 
 
 def test_types_fit_all_values(spark):
