@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from forumlens.operators.similar_questions import NEAR_DUPLICATE_QUESTIONS_SQL, phrases, similar_sets
-from forumlens.operators import tags
+from forumlens.operators import communities, tags
 from forumlens.operators.standing import ANSWER_LINKS_SQL, link_rank
 from forumlens.plans import community_jobs
 from tests.conftest import assert_frames_match, duck_query, sf_dir
@@ -84,3 +84,40 @@ def test_tag_reports_match_sql(spark, scale):
     folder = sf_dir(scale)
     assert_frames_match(community_jobs.tag_experts(spark, folder), duck_query(tags.TAG_EXPERTS_SQL, folder), key=["tag", "position"])
     assert_frames_match(community_jobs.tag_answer_report(spark, folder), duck_query(tags.TAG_ANSWER_REPORT_SQL, folder), key=["tag"])
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+@pytest.mark.parametrize("job, sql, key", [
+    ("poster_retention", communities.POSTER_RETENTION_SQL, ["cohort", "months_after"]),
+    ("badge_top_user_lift", communities.BADGE_TOP_USER_LIFT_SQL, ["Name", "TagBased"]),
+    ("first_answer_survival", communities.FIRST_ANSWER_SURVIVAL_SQL, ["hours"]),
+    ("activity_report", communities.ACTIVITY_REPORT_SQL, ["unit", "start"])])
+def test_forum_reports_match_sql(spark, scale, job, sql, key):
+    assert_frames_match(getattr(community_jobs, job)(spark, sf_dir(scale)), duck_query(sql, sf_dir(scale)), key=key)
+
+
+def test_retention_counts_calendar_months(spark):
+    rows = [(1, "2020-01-31 23:59:59"), (1, "2020-02-01 00:00:00"), (1, "2020-02-02 00:00:00"), (2, "2020-01-01 00:00:00"),
+            (3, "2021-12-31 00:00:00"), (3, "2023-01-01 00:00:00"), (None, "2019-05-05 00:00:00")]
+    posts = spark.createDataFrame(rows, "OwnerUserId long, at string").selectExpr("OwnerUserId", "cast(at as timestamp_ntz) CreationDate")
+    got = {(str(r.cohort), r.months_after): (r.cohort_users, r.active_users, r.share) for r in communities.poster_retention(posts).collect()}
+    assert got == {("2020-01-01", 0): (2, 2, 1.0), ("2020-01-01", 1): (2, 1, 0.5), ("2021-12-01", 0): (1, 1, 1.0), ("2021-12-01", 13): (1, 1, 1.0)}
+
+
+def test_lift_of_repeated_foreign_and_same_named_badges(spark):
+    users = spark.createDataFrame([(1, 1), (2, 0), (3, 0), (4, 0)], "Id long, top_user int")
+    awards = [(1, "a", True), (1, "a", True), (2, "a", True), (1, "a", False), (9, "a", False), (9, "b", False)]
+    badges = spark.createDataFrame(awards, "UserId long, Name string, TagBased boolean")
+    got = {(r.Name, r.TagBased): (r.holders, r.top_holders, r.lift) for r in communities.badge_top_user_lift(badges, users).collect()}
+    assert got == {("a", True): (2, 1, 2.0), ("a", False): (1, 1, 4.0)}
+    nobody = communities.badge_top_user_lift(badges, users.withColumn("top_user", users.top_user * 0)).collect()
+    assert {(r.top_share, r.lift) for r in nobody} == {(0.0, None)}
+
+
+def test_open_share_counts_questions_without_an_answer(spark):
+    # Made-up posts: answers after 1 hour and before the question, and one question that waits 5 hours in vain.
+    rows = [(1, 1, None, 0), (2, 1, None, 1), (3, 1, None, 0), (4, 2, 1, 1), (5, 2, 1, 3), (6, 2, 2, 0), (7, 2, 99, 5)]
+    posts = spark.createDataFrame(rows, "Id long, PostTypeId int, ParentId long, hour int").selectExpr(
+        "*", "timestamp_ntz'2020-01-01 00:00:00' + make_dt_interval(0, hour) CreationDate")
+    got = [tuple(r) for r in communities.first_answer_survival(posts).orderBy("hours").collect()]
+    assert got == [(0, 3, 1, pytest.approx(2 / 3)), (1, 2, 1, pytest.approx(1 / 3))]
