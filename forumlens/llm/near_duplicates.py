@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from forumlens.llm.words import shingle_sets
 
 #: Retained values per document.
 SKETCH_SIZE = 32
+#: Chance at which the sketches of a pair that is just similar enough may differ too much for it to be compared.
+MISSED = 1e-12
 #: Shingles and documents that are compared in one task; a larger family is split into blocks.
 BLOCK_SHINGLES = 500_000
 BLOCK_DOCUMENTS = 1_000
@@ -84,14 +87,15 @@ def _unshared_limit(percent: int) -> Column:
     Exact for sets that the sketch holds whole: a partner lacks either values
     that it does not have, or also values that its own sketch has no room for.
     Both together are at most the values of the union beyond the sketch size.
-    For larger sets the number is binomial, and the limit lies more than five
-    standard deviations up.
+    For larger sets the number is binomial, and a similar pair exceeds the limit
+    with a chance of less than ``MISSED``.
     """
     share = 1 - percent / 100
-    spread = 5.5 * (SKETCH_SIZE * share * (1 - share)) ** 0.5
+    chances = [comb(SKETCH_SIZE, n) * share ** n * (1 - share) ** (SKETCH_SIZE - n) for n in range(SKETCH_SIZE + 1)]
+    limit = next(n for n in range(SKETCH_SIZE + 1) if sum(chances[n + 1:]) < MISSED)
     size = F.col("n_shingles")
     whole = F.greatest(F.floor(size * (100 - percent) / 100), F.floor(100 * size / percent) - SKETCH_SIZE)
-    return F.when(size <= SKETCH_SIZE, whole).otherwise(int(SKETCH_SIZE * share + spread)).cast("int")
+    return F.when(size <= SKETCH_SIZE, whole).otherwise(limit).cast("int")
 
 
 def _families(sketches: DataFrame, percent: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
@@ -78,6 +79,13 @@ def test_partner_of_a_whole_sketch_is_larger_than_the_sketch(spark, percent, lon
     assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(100)}
 
 
+def test_unshared_limit_of_large_sets_loses_no_similar_pair(spark):
+    limits = spark.createDataFrame([(1_000,)], "n_shingles long").select(nd._unshared_limit(85), nd._unshared_limit(80)).first()
+    for limit, share in zip(limits, (0.15, 0.2)):
+        beyond = sum(math.comb(32, n) * share ** n * (1 - share) ** (32 - n) for n in range(limit + 1, 33))
+        assert limit < 32 and beyond < 1e-12
+
+
 def test_null_ids_repeated_rows_and_empty_table(spark):
     text = "a b c d e f g"
     docs = spark.createDataFrame([(None, text), (2, text), (2, text), (1, text)], "doc_id long, text string")
