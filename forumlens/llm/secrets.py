@@ -27,6 +27,8 @@ LEARNED = "format"
 #: which are more varied.
 EXAMPLES = 400
 ORDINARY_EXAMPLES = 4_000
+#: Ordinary tokens are chosen in so many groups by hash. A group needs few enough rows that Spark limits it before the shuffle.
+ORDINARY_GROUPS = 8
 #: Log-likelihood ratio from which a token is a secret.
 LEAST_RATIO = 20.0
 #: Shortest token that is judged by its format.
@@ -130,31 +132,34 @@ def learn_formats(docs: DataFrame, text_col: str = "text", examples: int = EXAMP
                   ordinary: int = ORDINARY_EXAMPLES) -> dict[str, Automaton]:
     """An automaton per kind of credential that ``docs`` hold, and one for ordinary tokens.
 
-    Learns from the ``examples`` distinct credentials of each kind and the
-    ``ordinary`` other tokens whose hashes are lowest over all documents. A kind
-    without examples has no automaton.
+    Learns from the ``examples`` distinct credentials of each kind whose hashes
+    are lowest over all documents, and from about ``ordinary`` other tokens, the
+    lowest of each group of hashes. The choice does not depend on how ``docs`` is
+    partitioned. A kind without examples has no automaton.
     """
+    share = -(-ordinary // ORDINARY_GROUPS)
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: dict[str, dict[bytes, int]] = {kind: {} for kind in (*KINDS, LEARNED)}
             for _, _, data, offsets in text_chunks(batch.column(0)):
                 spans, (starts, ends) = _pattern_spans(data, offsets), _plain_tokens(data, offsets)
                 free = ~_overlaps(starts, ends, spans)
+                starts, ends = starts[free], ends[free]
+                ranks, first = np.unique(_token_hash(data, starts, ends), return_index=True)
+                lowest = np.concatenate([np.flatnonzero(ranks % ORDINARY_GROUPS == g)[:share] for g in range(ORDINARY_GROUPS)])
+                chosen = [(LEARNED, a, b) for a, b in zip(starts[first[lowest]].tolist(), ends[first[lowest]].tolist())]
+                chosen += [(KINDS[kind], start, end) for _, kind, _, _, start, end in spans]
+                begins, stops = (np.array([c[i] for c in chosen], np.int64) for i in (1, 2))
                 text = data.tobytes()
-                for _, kind, _, _, start, end in spans:
-                    found[KINDS[kind]][text[start:end]] = 0
-                rank = _token_hash(data, starts[free], ends[free])
-                for i in np.argsort(rank)[:ordinary]:
-                    found[LEARNED][text[starts[free][i]:ends[free][i]]] = 0
-            rows = [(kind, token.decode("ascii")) for kind, own in found.items() for token in own]
-            yield pa.RecordBatch.from_pydict({"kind": [r[0] for r in rows], "token": [r[1] for r in rows]},
-                                             pa.schema([("kind", pa.string()), ("token", pa.string())]))
-
-    lowest = Window.partitionBy("kind").orderBy(F.xxhash64("token"), "token")
-    rows = (docs.select(text_col).mapInArrow(tokens, "kind string, token string").distinct()
-            .withColumn("place", F.row_number().over(lowest)).where(F.col("place") <= ordinary)
-            .where((F.col("place") <= examples) | (F.col("kind") == LEARNED)).collect())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([c[0] for c in chosen], pa.string()), pa.array(_token_hash(data, begins, stops)),
+                     pa.array([text[a:b].decode("ascii") for _, a, b in chosen], pa.string())], ["kind", "rank", "token"])
+
+    group = F.when(F.col("kind") == LEARNED, F.col("rank") % ORDINARY_GROUPS).otherwise(0)
+    lowest = Window.partitionBy("kind", "group").orderBy("rank", "token")
+    rows = (docs.select(text_col).mapInArrow(tokens, "kind string, rank long, token string").distinct()
+            .withColumn("group", group).withColumn("place", F.row_number().over(lowest)).where(F.col("place") <= max(share, examples))
+            .where(F.col("place") <= F.when(F.col("kind") == LEARNED, share).otherwise(examples)).collect())
     by_kind = {kind: sorted(r.token.encode() for r in rows if r.kind == kind) for kind in (*KINDS, LEARNED)}
     return {kind: infer_automaton(own) for kind, own in by_kind.items() if own}
 
@@ -250,5 +255,6 @@ def _overlaps(starts: np.ndarray, ends: np.ndarray, spans: list[tuple]) -> np.nd
 
 
 def _token_hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each token from 0 to 2**63 - 1, the same wherever the token stands."""
     sums = prefix_hash(data)
-    return mixed((sums[ends] - sums[starts]) * powers(len(data) + 1)[1][starts])
+    return (mixed((sums[ends] - sums[starts]) * powers(len(data) + 1)[1][starts]) >> np.uint64(1)).astype(np.int64)

@@ -58,6 +58,16 @@ def test_learned_format_finds_a_credential_without_its_name(spark):
     assert [(s.kind, s.start, s.end) for s in found] == [(LEARNED, 4, 4 + len(bare.split()[1]))]
 
 
+def test_formats_do_not_depend_on_partitioning(spark):
+    draw = random.Random(7)
+    words = ["".join(draw.choice("abcdefgh.XYZ") for _ in range(draw.randint(12, 20))) for _ in range(3_000)]
+    lines = [f"{' '.join(draw.choices(words, k=20))} token: k{draw.randrange(10 ** 14)}q" for _ in range(600)]  # made-up credentials
+    docs = spark.createDataFrame([(line,) for line in lines], "text string")
+    one, many = (learn_formats(docs.repartition(n), examples=50, ordinary=200) for n in (1, 7))
+    assert one.keys() == many.keys() == {"assign", LEARNED}
+    assert all((one[k].cost == many[k].cost).all() and (one[k].step == many[k].step).all() for k in one)
+
+
 def test_no_documents_give_no_formats(spark):
     assert learn_formats(spark.createDataFrame([], "text string")) == {}
 
