@@ -44,11 +44,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to WARC archives and report what the archives hold for each page."""
     folder = new_folder(spark, "archive")
     write_warc(read_table(spark, data_dir, "pages"), folder)
-    records = stored(read_warc(spark, folder).withColumn("bytes", F.octet_length("payload").cast("long"))
-                     .select("page_id", "bytes", "payload_digest", "record_type", "refers_to"), "records")
-    originals = records.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to")).agg(F.max("bytes").alias("original"))
-    return records.join(originals, "refers_to", "left").select(
-        "page_id", F.coalesce("bytes", "original").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
+    return read_warc(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

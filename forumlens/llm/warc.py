@@ -40,18 +40,21 @@ def write_warc(pages: DataFrame, folder: str, least_bytes: int = 0, date: str =
     Among equal payloads of at least ``least_bytes`` bytes the one with the
     largest page id is stored, and the others are ``revisit`` records that refer
     to it. A null html is an empty payload and a null url an empty address. Rows
-    without a page id are left out.
+    without a page id are left out. Rows that repeat a page id each have a record;
+    with unequal payloads, the digest tells which of them a revisit refers to.
     """
     pages = (pages.select(F.col("page_id").cast("long").alias("page_id"), F.coalesce("url", F.lit("")).alias("url"),
                           F.coalesce("html", F.lit("")).alias("html")).where("page_id is not null"))
     digests = pages.select("page_id", F.octet_length("html").alias("size"), payload_digest(F.col("html")).alias("digest"))
-    stored_pages = digests.groupBy("digest").agg(F.max("page_id").alias("target"), F.count("*").alias("copies")).where("copies > 1")
+    # Stored first, so that Spark can split the join where very many pages are equal.
+    repeated = stored(digests.groupBy("digest").agg(F.max("page_id").alias("target"), F.count("*").alias("copies"))
+                      .where("copies > 1").select("digest", "target"), "repeated")
     # Stored first: where its size allows, it is then broadcast and the pages are not shuffled.
-    revisits = stored(digests.where(F.col("size") >= least_bytes).join(stored_pages, "digest").where("page_id < target")
-                      .select("page_id", "target").distinct(), "revisits")
-    rows = pages.join(revisits, "page_id", "left").withColumn("digest", payload_digest(F.col("html")))
+    revisits = stored(digests.where(F.col("size") >= least_bytes).join(repeated, "digest").where("page_id < target")
+                      .select("page_id", "digest", "target").distinct(), "revisits")
+    rows = pages.withColumn("digest", payload_digest(F.col("html"))).join(revisits, ["page_id", "digest"], "left")
     response = F.col("target").isNull()
-    http = F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n")
+    http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length("html"), F.lit("\r\n\r\n"))
     block = F.when(response, F.concat(http, "html")).otherwise(http)
     lines = F.concat(
         F.lit(VERSION_LINE + "WARC-Type: "), F.when(response, "response").otherwise("revisit"),
@@ -70,8 +73,9 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all archives in ``folder``.
 
     Returns ``page_id``, ``url``, ``record_type``, ``refers_to`` (page id or
-    null), ``payload_digest`` (as the record's header states it) and ``payload``
-    (null for revisits). Text that only looks like a record is part of the
+    null), ``payload_digest`` (as the record's header states it), ``payload``
+    (null for revisits) and ``payload_bytes`` (for revisits as the HTTP header
+    states it). Text that only looks like a record is part of the
     payload around it. A record that the end of its file cuts off is left out.
     """
     pieces = stored(_pieces(spark, folder), "pieces")
@@ -159,8 +163,10 @@ def _parsed(records: DataFrame) -> DataFrame:
     refers_to = field("WARC-Refers-To", r"<urn:page:(-?\d+)>")
     # The first blank line ends the record's header, the next one the HTTP header, the last one the record.
     block = F.expr("substr(text, instr(text, '\r\n\r\n') + 4, length(text) - instr(text, '\r\n\r\n') - 7)")
+    payload = F.when(field("WARC-Type") == "response", F.expr("substr(http, instr(http, '\r\n\r\n') + 4)"))
+    stated = F.regexp_extract(F.substring_index("http", "\r\n\r\n", 1), r"(?i)\r\nContent-Length: *(\d{1,18})", 1)
     return records.where(F.octet_length("text") >= F.col("size")).withColumn("http", block).select(
         field("WARC-Record-ID", r"<urn:page:(-?\d+)>").cast("long").alias("page_id"), field("WARC-Target-URI").alias("url"),
         field("WARC-Type").alias("record_type"), F.when(refers_to != "", refers_to.cast("long")).alias("refers_to"),
         field("WARC-Payload-Digest", r"sha1:(\w+)").alias("payload_digest"),
-        F.when(field("WARC-Type") == "response", F.expr("substr(http, instr(http, '\r\n\r\n') + 4)")).alias("payload"))
+        payload.alias("payload"), F.coalesce(F.octet_length(payload).cast("long"), F.nullif(stated, F.lit("")).cast("long")).alias("payload_bytes"))

@@ -44,6 +44,7 @@ def check(rows, got, least_bytes=0):
         assert got[i].record_type == ("revisit" if repeated else "response")
         assert got[i].refers_to == (largest[html] if repeated else None)
         assert got[i].payload == (None if repeated else html)
+        assert got[i].payload_bytes == len(html.encode())
 
 
 def test_round_trip_in_one_piece_per_file(spark):
@@ -58,3 +59,11 @@ def test_round_trip_of_files_read_by_many_tasks(spark):
 
 def test_empty_table(spark):
     assert round_trip(spark, []) == {}
+
+
+def test_page_ids_that_repeat_keep_every_payload(spark):
+    pages = spark.createDataFrame([(1, "", "A"), (1, "", "B"), (2, "", "A"), (None, "", "C")], "page_id long, url string, html string")
+    folder = new_folder(spark, "archive")
+    warc.write_warc(pages, folder)
+    got = warc.read_warc(spark, folder).select("page_id", "record_type", "refers_to", "payload").collect()
+    assert sorted(map(tuple, got), key=str) == [(1, "response", None, "B"), (1, "revisit", 2, None), (2, "response", None, "A")]
