@@ -16,6 +16,7 @@ import sys
 from pyspark.sql import DataFrame
 
 from forumlens.plans import (
+    community_jobs,
     distribution_jobs,
     features_jobs,
     ingest_jobs,
@@ -33,6 +34,7 @@ _MODULES = [
     ingest_jobs,
     maintenance_jobs,
     streaming_jobs,
+    community_jobs,
 ]
 
 

@@ -137,7 +137,7 @@ def asker_reputation_per_answer(activity: DataFrame, reputation: DataFrame) -> D
     return joined.select("AnswerId", "OwnerUserId", "QuestionId", "OP", "Reputation")
 
 
-def _answers_with_questions(activity: DataFrame, reputation: DataFrame) -> DataFrame:
+def _answers_with_questions(activity: DataFrame, reputation: DataFrame, asked: DataFrame) -> DataFrame:
     """Owned answers, each with its delay and asker reputation when it has a question.
 
     Only answers enter the join: every other post has a NULL ParentId, and a
@@ -146,7 +146,7 @@ def _answers_with_questions(activity: DataFrame, reputation: DataFrame) -> DataF
     """
     # The reputation frame joins unrenamed (on its Id) here and in the final join to
     # users, so when it is shuffled both joins share one exchange.
-    q = questions(activity)
+    q = questions(asked)
     asked = q.join(reputation, q.OP == reputation.Id, "left").select(
         "QuestionId", "AskedAt", F.col("Reputation").alias("OPReputation")
     )
@@ -171,9 +171,11 @@ def _mean_seconds(micros: Column) -> Column:
     return total / F.count(micros) / F.lit(1e6)
 
 
-def merged_user_aggregates(activity: DataFrame, reputation: DataFrame) -> DataFrame:
+def merged_user_aggregates(activity: DataFrame, reputation: DataFrame, asked: DataFrame | None = None) -> DataFrame:
     """The six per-user aggregates, NULL where the owner has no such post.
 
+    Answers meet the questions among ``asked``, by default those of ``activity``.
+
     One aggregation over the union of owned answers (joined to their question)
     and all other owned posts. Every aggregate is algebraic, so Spark combines
     map-side and a user owning a large share of the posts is no hot spot.
@@ -189,7 +191,7 @@ def merged_user_aggregates(activity: DataFrame, reputation: DataFrame) -> DataFr
         F.lit(None).cast("bigint").alias("OPReputation"),
         F.lit(None).cast("bigint").alias("response_us"),
     )
-    rows = _answers_with_questions(activity, reputation).unionByName(others)
+    rows = _answers_with_questions(activity, reputation, activity if asked is None else asked).unionByName(others)
     return rows.groupBy("OwnerUserId").agg(
         F.nullif(F.count_if(F.col("PostTypeId") == ANSWER), F.lit(0)).alias("Answer_Counts"),
         F.nullif(F.count_if(F.col("PostTypeId") == QUESTION), F.lit(0)).alias("Question_Counts"),
@@ -320,9 +322,13 @@ def features_from_activity(
     reputation: DataFrame,
     threshold=TOP_USER_THRESHOLD,
     wrap_days: bool = True,
+    asked: DataFrame | None = None,
 ) -> DataFrame:
-    """The labelled table from current posts (with metrics) and current reputations."""
-    rows = feature_rows(merged_user_aggregates(activity, reputation), reputation)
+    """The labelled table from current posts (with metrics) and current reputations.
+
+    ``asked`` holds the answered questions where they are not all in ``activity``.
+    """
+    rows = feature_rows(merged_user_aggregates(activity, reputation, asked), reputation)
     seconds = response_seconds_of_day if wrap_days else response_seconds_total
     return rows.select(
         *rows.columns,

@@ -31,13 +31,14 @@ TOLERANCE = 1e-10
 # --------------------------------------------------------------------------- scaling
 
 
-def min_max_scale(df: DataFrame, columns: list[str] = MODEL_FEATURES, key: str = "Id",
-                  label: str = "top_user") -> DataFrame:
+def min_max_scale(df: DataFrame, columns: list[str] = MODEL_FEATURES, key: str | Column = "Id",
+                  label: str = "top_user", bounds: DataFrame | None = None) -> DataFrame:
     """(x - min) / (max - min) per column over the whole table; a constant column is an error.
 
-    The bounds are one aggregation whose 2·k scalars come back to the driver.
+    With ``bounds`` given, minimum and maximum are those of its rows, and values
+    may leave [0, 1]. They are one aggregation whose 2·k scalars come back to the driver.
     """
-    stats = df.agg(
+    stats = (df if bounds is None else bounds).agg(
         *[F.min(c).cast("double").alias(f"min_{c}") for c in columns],
         *[F.max(c).cast("double").alias(f"max_{c}") for c in columns],
     ).first()

@@ -13,7 +13,7 @@ from forumlens.sources.store import materialize, write_table
 from forumlens.sources.tables import read_table
 
 
-def _activity(spark: SparkSession, data_dir: str):
+def current_activity(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Current posts with body metrics and current reputations, each computed once per job."""
     posts = read_table(spark, data_dir, "posts")
     users = read_table(spark, data_dir, "users")
@@ -101,13 +101,13 @@ def posting_user_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_user_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six per-owner aggregates side by side, NULL where an owner has none."""
-    activity, reputation = _activity(spark, data_dir)
+    activity, reputation = current_activity(spark, data_dir)
     return feat.merged_user_aggregates(activity, reputation)
 
 
 def compute_user_features(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The labelled feature table, not yet written."""
-    activity, reputation = _activity(spark, data_dir)
+    activity, reputation = current_activity(spark, data_dir)
     return feat.features_from_activity(activity, reputation, **options)
 
 

@@ -17,12 +17,15 @@ from forumlens.config import table_path
 from forumlens.operators import evaluation as ev
 from forumlens.operators import features as feat
 from forumlens.operators import model as m
-from forumlens.plans.features_jobs import compute_user_features, posting_user_reputation
+from forumlens.operators.newcomers import early_features
+from forumlens.plans.features_jobs import compute_user_features, current_activity, posting_user_reputation
 from forumlens.schemas import MODEL_FEATURES
 from forumlens.sources.store import materialize, write_table
 
 LABEL = "top_user"
 FOLDS = 10
+#: Users whose first post is from this day on test the newcomer forecast; earlier ones train it.
+FORECAST_SINCE = "2020-01-01"
 
 
 def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,6 +242,30 @@ def top_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_top_user_model(spark, stored_features(spark, data_dir))
 
 
+def forecast_newcomers(features: DataFrame, since: str = FORECAST_SINCE) -> tuple[DataFrame, m.LogitFit]:
+    """Scores of the users whose ``first_post`` is from ``since`` on, by a fit on all earlier ones.
+
+    Predictors are scaled by the earlier users' bounds; one that is constant among them is an error.
+    """
+    start, user = F.lit(since).cast("timestamp_ntz"), F.struct("Id", "first_post").alias("user")
+    scaled = materialize(m.min_max_scale(features, MODEL_FEATURES, user, LABEL, bounds=features.where(F.col("first_post") < start)))
+    fit = in_sample_fit(scaled.where(F.col("user.first_post") < start))
+    return scaled.where(F.col("user.first_post") >= start).select("user.Id", "user.first_post", F.col(LABEL).cast("int").alias(LABEL), m.score(fit).alias("score")), fit
+
+
+def newcomer_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast from the first 30 days of posting who becomes a top user, for users who came after the training ones.
+
+    The coefficients are written as ``newcomer_coefficients``, the area under the test users' curve as ``newcomer_auc``.
+    """
+    features = materialize(early_features(*current_activity(spark, data_dir)))
+    scores, fit = forecast_newcomers(features)
+    scores = write_table(scores, table_path(spark, "newcomer_forecast"))
+    write_table(_coefficients_frame(spark, fit), table_path(spark, "newcomer_coefficients"))
+    write_table(ev.curve_auc(ev.roc_segments(scores, "score", LABEL)), table_path(spark, "newcomer_auc"))
+    return scores
+
+
 # --------------------------------------------------------------------------- SQL of the expected result
 
 #: Folds: contiguous runs by Id within each class, larger runs first (what ntile gives).
