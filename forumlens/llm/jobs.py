@@ -28,10 +28,14 @@ GOOD_QUALITY = 0.3
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate at which to sample every document for flatter shares of sources, languages and topics."""
+    """Rate at which to sample every document for flatter shares of sources, languages and topics.
+
+    ``share_error`` tells how far the shares of a document's values stay from their targets.
+    """
     docs = read_table(spark, data_dir, "documents").withColumn("topic", topic(F.col("text"))).withColumn("words", word_count(F.col("text")))
-    rated = sampling_rates(docs, ["source", "lang", "topic"], F.col("words"))
-    return rated.select("doc_id", "source", "lang", "topic", "words", "probability", sampled(F.col("doc_id"), F.col("probability")).alias("sampled"))
+    rated = sampling_rates(docs, ["source", "lang", "topic"], F.col("words"), error_col="share_error")
+    return rated.select("doc_id", "source", "lang", "topic", "words", "probability", sampled(F.col("doc_id"), F.col("probability")).alias("sampled"),
+                        "share_error")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,6 +47,25 @@ def test_rates_never_exceed_one_and_odd_inputs(spark):
     assert sampling_rates(docs.limit(0), ["source"], F.col("tokens")).collect() == []
 
 
+def test_scarce_values_give_all_and_the_rest_keep_their_proportions(spark):
+    # Made-up tokens: "x" has far too few for a third of the sample, and "d1" too few for half of it.
+    rows = [(i, "x" if i % 50 == 0 else "yz"[i % 2], "d1" if i % 7 == 0 else "d2", 10 + i % 13, "old") for i in range(3_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, kind string, tokens long, missed string")
+    targets = {"source": spark.createDataFrame([("x", 1.0), ("y", 1.0), ("z", 2.0)], "value string, share double"),
+               "kind": spark.createDataFrame([("d1", 1.0), ("d2", 1.0)], "value string, share double")}
+    rated = sampling_rates(docs, ["source", "kind"], F.col("tokens"), targets, kept=0.5, error_col="missed").cache()
+    total = sum(r[3] for r in rows)
+    for column, scarce in (("source", "x"), ("kind", "d1")):
+        taken, mass = shares(rated, column)
+        assert mass == pytest.approx(0.5 * total, rel=0.003)
+        own = sum(r[3] for r in rows if scarce in r)
+        assert taken[scarce] * mass == pytest.approx(own, rel=1e-6)
+    source, _ = shares(rated, "source")
+    assert source["z"] / source["y"] == pytest.approx(2, rel=0.01)
+    assert rated.columns == ["doc_id", "source", "kind", "tokens", "probability", "missed"]
+    assert min(r.missed for r in rated.collect()) < 0.5 < max(r.missed for r in rated.collect())
+
+
 def test_topics(spark):
     rows = spark.createDataFrame([("plain words",), ("a | b",), ("Licensed under X | y",), (None,), ("",)], "text string")
     assert [r[0] for r in rows.select(topic(F.col("text"))).collect()] == ["prose", "tables", "licences", None, "prose"]
