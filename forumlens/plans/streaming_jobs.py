@@ -35,7 +35,8 @@ def stream_post_dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_user_activity_counts(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream posts into per-owner answer and question counts until caught up; return the counts."""
-    root, checkpoint = job_paths(spark, "stream_user_activity_counts", data_dir)
+    # Progress of earlier releases, kept per post under the job's plain name, cannot be read by this stream.
+    root, checkpoint = job_paths(spark, "stream_user_activity_counts-blocks", data_dir)
     posts = table_stream(spark, data_dir, "posts", schemas.POSTS, max_files_per_trigger)
     activity.start_activity_counts(posts, root + "/counts", checkpoint).awaitTermination()
     return activity.read_activity_counts(spark, root + "/counts")

@@ -1,8 +1,8 @@
 """Per-user answer and question counts kept current while posts stream in.
 
 A post counts once, with the type and owner of its current version. A
-stateful operator keyed by post Id keeps each post's current version in the
-state store and emits +1/-1 count changes when a newer version replaces it
+stateful operator keyed by blocks of post Ids keeps each post's current version
+in the state store and emits count changes when newer versions replace it
 (an exact repeat emits nothing). Each micro-batch writes its changes, summed
 per owner, and readers total them.
 """
@@ -16,31 +16,26 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from forumlens.operators.snapshot import CURRENT_POSTS_SQL
 from forumlens.streaming.sums import add_changes, merge_changes, read_sums
-from forumlens.streaming.version_state import track_versions
+from forumlens.streaming.version_state import MISSING, track_versions
 
 COUNTS_SCHEMA = "OwnerUserId bigint, answers bigint, questions bigint"
 _DELTA_SCHEMA = "OwnerUserId long, answers long, questions long"
-_STATE_SCHEMA = "v0 long, v1 long, v2 long, v3 long, v4 long, v5 long, PostTypeId long, OwnerUserId long"
+_STATE_SCHEMA = "posts binary"
+#: Neighbouring Ids whose posts are kept together, as a power of two; it bounds what one state row holds.
+BLOCK_BITS = 10
+
 
 def version_columns(posts: DataFrame) -> DataFrame:
     """The post version order as comparable longs (greater is newer)."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return posts.select(
-        "Id",
-        F.timestamp_diff("MICROSECOND", epoch, F.col("LastActivityDate")).alias("v0"),
-        F.col("Score").cast("long").alias("v1"),
-        F.col("CommentCount").cast("long").alias("v2"),
-        F.col("PostTypeId").cast("long").alias("v3"),
-        F.col("OwnerUserId").cast("long").alias("v4"),
-        F.col("ParentId").cast("long").alias("v5"),
-        F.col("PostTypeId").cast("long").alias("PostTypeId"),
-        F.col("OwnerUserId").cast("long").alias("OwnerUserId"),
-    )
+    order = [F.timestamp_diff("MICROSECOND", epoch, F.col("LastActivityDate")), "Score", "CommentCount", "PostTypeId", "OwnerUserId", "ParentId"]
+    filled = lambda value: F.coalesce((F.col(value) if isinstance(value, str) else value).cast("long"), F.lit(MISSING))
+    return posts.select("Id", *(filled(value).alias(f"v{i}") for i, value in enumerate(order)))
 
 
 def count_changes(posts: DataFrame) -> DataFrame:
     """Stream of per-owner count changes caused by arriving post versions."""
-    return version_columns(posts).groupBy("Id").applyInPandasWithState(
+    return version_columns(posts).withColumn("block", F.shiftright("Id", BLOCK_BITS)).groupBy("block").applyInPandasWithState(
         track_versions, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 

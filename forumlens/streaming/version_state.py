@@ -1,4 +1,4 @@
-"""Per-post version tracking for the streaming activity counts (runs on executors).
+"""Version tracking of posts for the streaming activity counts (runs on executors).
 
 The module is pickled by value, so executors need only pandas, not this package.
 """
@@ -8,39 +8,45 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
-_VERSION = ["v0", "v1", "v2", "v3", "v4", "v5"]
+#: Stands for NULL and sorts below every value, as in the batch job's "greatest first, NULL last".
+MISSING = -2**63
+#: The post's Id and its version order; type and owner are part of that order.
+COLUMNS = ["Id", "v0", "v1", "v2", "v3", "v4", "v5"]
+_TYPE, _OWNER = COLUMNS.index("v3"), COLUMNS.index("v4")
 
 
-def _rank(values) -> tuple:
-    # NULL sorts below every value, as in the batch job's "greatest first, NULL last".
-    return tuple((v is not None and not pd.isna(v), 0 if v is None or pd.isna(v) else int(v)) for v in values)
+def _newest(rows: np.ndarray) -> np.ndarray:
+    """The greatest version of every Id, by Id."""
+    rows = rows[np.lexsort(rows.T[::-1])]
+    return rows[np.append(rows[1:, 0] != rows[:-1, 0], True)[:len(rows)]]
 
 
-def _contribution(post_type, owner, sign: int) -> list[tuple]:
-    if owner is None or pd.isna(owner) or post_type not in (1, 2):
-        return []
-    return [(int(owner), sign if post_type == 2 else 0, sign if post_type == 1 else 0)]
+def _contributions(rows: np.ndarray, sign: int) -> pd.DataFrame:
+    rows = rows[(rows[:, _OWNER] != MISSING) & np.isin(rows[:, _TYPE], (1, 2))]
+    return pd.DataFrame({"OwnerUserId": rows[:, _OWNER], "answers": sign * (rows[:, _TYPE] == 2), "questions": sign * (rows[:, _TYPE] == 1)})
 
 
 def track_versions(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keep a post's newest version in state and emit the count changes a newer version causes."""
-    best = None
+    """Keep the newest versions of a block of posts in state and emit the count changes that newer ones cause."""
+    old = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, len(COLUMNS))
+    now = old
     for pdf in batches:
-        for row in pdf[_VERSION + ["PostTypeId", "OwnerUserId"]].itertuples(index=False, name=None):
-            if best is None or _rank(row[:6]) > _rank(best[:6]):
-                best = row
-    old = state.get if state.exists else None
-    if best is None or (old is not None and _rank(best[:6]) <= _rank(old[:6])):
+        now = _newest(np.concatenate([now, pdf[COLUMNS].to_numpy(np.int64)]))
+    # Posts never leave the state, so every old row has its successor in the new ones.
+    place = np.searchsorted(now[:, 0], old[:, 0])
+    replaced = (now[place] != old).any(axis=1)
+    fresh = np.ones(len(now), bool)
+    fresh[place[~replaced]] = False
+    if not fresh.any():
         return
-    changes = _contribution(best[6], best[7], +1)
-    if old is not None:
-        changes += _contribution(old[6], old[7], -1)
-    state.update(tuple(None if v is None or pd.isna(v) else int(v) for v in best))
-    if changes:
-        yield pd.DataFrame(changes, columns=["OwnerUserId", "answers", "questions"])
+    state.update((now.tobytes(),))
+    changes = pd.concat([_contributions(now[fresh], +1), _contributions(old[replaced], -1)])
+    if len(changes):
+        yield changes.groupby("OwnerUserId", as_index=False).sum()
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,6 +12,7 @@ from forumlens.operators import features as feat
 from forumlens.operators import votes as v
 from forumlens.plans import streaming_jobs as jobs
 from forumlens.sources import dumps
+from forumlens.streaming import version_state
 from forumlens.streaming.activity import ACTIVITY_COUNTS_SQL
 from tests.conftest import assert_frames_match, duck_query, sf_dir
 
@@ -160,3 +162,21 @@ def test_stream_reads_a_table_folder(spark, scratch_dir):
     _chunks(f"{src}/post_lines.parquet", os.path.join(scratch_dir, "post_lines"), "part", 2, [0, 1])
     got = jobs.run_post_dump_ingest(spark, scratch_dir)
     assert_frames_match(got, _expected(dumps.INGEST_POSTS_SQL, src))
+
+
+def test_a_block_of_posts_is_tracked_in_one_call():
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def changes(*rows):
+        frame = pd.DataFrame(rows, columns=version_state.COLUMNS)
+        out = list(version_state.track_versions((0,), iter([frame]), state))
+        return {tuple(map(int, r)) for part in out for r in part.itertuples(index=False) if any(r[1:])}
+
+    state, none = State(), version_state.MISSING
+    assert changes((1, 5, 0, 0, 1, 7, none), (2, 5, 0, 0, 2, 7, 1), (3, 5, 0, 0, 2, none, 1), (2, 4, 9, 9, 2, 8, 1)) == {(7, 1, 1)}
+    assert changes((2, 5, 0, 0, 2, 7, 1), (1, 4, 0, 0, 1, 9, none)) == set()  # a repeat and an older version
+    assert changes((2, 6, 0, 0, 2, 8, 1), (4, 1, 0, 0, 1, 8, none)) == {(7, -1, 0), (8, 1, 1)}
