@@ -6,9 +6,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from forumlens.operators.similar_questions import NEAR_DUPLICATE_QUESTIONS_SQL, phrases, similar_sets
-from forumlens.operators import communities, tags
+from forumlens.operators import communities, routing, tags
 from forumlens.operators.standing import ANSWER_LINKS_SQL, link_rank
 from forumlens.plans import community_jobs
 from tests.conftest import assert_frames_match, duck_query, sf_dir
@@ -121,3 +122,13 @@ def test_open_share_counts_questions_without_an_answer(spark):
         "*", "timestamp_ntz'2020-01-01 00:00:00' + make_dt_interval(0, hour) CreationDate")
     got = [tuple(r) for r in communities.first_answer_survival(posts).orderBy("hours").collect()]
     assert got == [(0, 3, 1, pytest.approx(2 / 3)), (1, 2, 1, pytest.approx(1 / 3))]
+
+
+def test_suggestions_for_one_popular_tag_are_ranked_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(routing, "TOGETHER", 5, raising=False)
+    questions = spark.createDataFrame([(i, 1_000 + i % 3, ["algebra"]) for i in range(60)], "QuestionId long, OP long, tags array<string>")
+    shares = spark.createDataFrame([(t, 1_000 + u, (u + 1) / 120, 120) for t in ("algebra", "") for u in range(15)],
+                                   "tag string, OwnerUserId long, share double, total long")
+    found = routing.suggested_answerers(questions, shares).withColumn("task", F.spark_partition_id()).collect()
+    assert len({r.task for r in found}) > 5
+    assert {(r.QuestionId, r.position, r.OwnerUserId) for r in found} == {(q, p, 1_015 - p) for q in range(60) for p in range(1, 11)}
