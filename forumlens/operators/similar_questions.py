@@ -38,7 +38,9 @@ def phrases(text: Column, words: int = PHRASE_WORDS) -> Column:
 def question_phrases(posts: DataFrame) -> DataFrame:
     """Current questions with at least one phrase in title and body: (id, members)."""
     part = lambda name: F.coalesce(F.col(name), F.lit(""))
-    current = latest_posts(posts).where(F.col("PostTypeId") == QUESTION)
+    # Versions are told apart by type before text, so other posts need not carry theirs along.
+    asked = {name: F.when(F.col("PostTypeId") == QUESTION, F.col(name)) for name in ("Title", "Body")}
+    current = latest_posts(posts.withColumns(asked)).where(F.col("PostTypeId") == QUESTION)
     return current.select(F.col("Id").alias("id"), phrases(F.concat(part("Title"), F.lit(" "), part("Body"))).alias("members")).where(F.size("members") > 0)
 
 
@@ -51,31 +53,32 @@ def similar_sets(sets: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     """
     marked = materialize(sets.select("id", F.sort_array("members").alias("members")).where(F.size("members") > 0)
                          .withColumn("print", F.md5(F.array_join("members", ",").cast("binary"))))
-    copies = marked.select("id", "print")
-    distinct = materialize(marked.groupBy("print").agg(F.min_by("members", "id").alias("members")).withColumn("size", F.size("members")))
+    classes = materialize(marked.groupBy("print").agg(F.min_by("members", "id").alias("members")).withColumn("set", F.monotonically_increasing_id()))
+    copies = materialize(marked.select("id", "print").join(classes.select("print", "set"), "print").select("id", "set"))
+    distinct = classes.select("set", "members", F.size("members").alias("size"))
 
-    listed = distinct.select("print", "size", F.explode("members").alias("member"))
-    # A member of one set only joins nothing, but takes a place among the rarest.
+    listed = distinct.select("set", "size", F.explode("members").alias("member"))
     shared = materialize(listed.groupBy("member").agg(F.count("*").alias("sets")).where("sets > 1"))
-    ranked = listed.join(shared, "member", "left").groupBy("print", "size").agg(
-        F.sort_array(F.collect_list(F.struct(F.coalesce("sets", F.lit(1)).alias("sets"), "member"))).alias("ranked"))
-    rarest = F.slice("ranked", F.lit(1), F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1)
-    rare = materialize(ranked.select("print", "size", F.posexplode(rarest).alias("place", "entry")).where("entry.sets > 1")
-                       .select("print", "size", "place", F.col("entry.member").alias("member")))
+    ranked = listed.join(shared, "member").groupBy("set", "size").agg(F.sort_array(F.collect_list(F.struct("sets", "member"))).alias("ranked"))
+    # A member of one set only joins nothing, but takes a place among the rarest.
+    alone = F.col("size") - F.size("ranked")
+    places = F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1 - alone
+    rare = materialize(ranked.select("set", "size", alone.alias("alone"), F.posexplode(F.slice("ranked", F.lit(1), F.greatest(places, F.lit(0)))).alias("nth", "entry"))
+                       .select("set", "size", (F.col("alone") + F.col("nth")).alias("place"), F.col("entry.member").alias("member")))
 
     one, two = rare.alias("one"), rare.alias("two")
     left = F.least(F.col("one.size") - F.col("one.place"), F.col("two.size") - F.col("two.place"))
     enough = left * (100 + percent) >= percent * (F.col("one.size") + F.col("two.size"))
-    candidates = one.join(two, (F.col("one.member") == F.col("two.member")) & (F.col("one.print") < F.col("two.print")) & enough).select(
-        F.col("one.print").alias("one"), F.col("two.print").alias("two")).distinct()
-    members = distinct.select("print", "members")
+    candidates = one.join(two, (F.col("one.member") == F.col("two.member")) & (F.col("one.set") < F.col("two.set")) & enough).select(
+        F.col("one.set").alias("one"), F.col("two.set").alias("two")).distinct()
+    members = distinct.select("set", "members")
     both = (candidates.join(members.toDF("one", "first"), "one").join(members.toDF("two", "second"), "two")
             .withColumn("common", F.size(F.array_intersect("first", "second")))
             .withColumn("all", F.size("first") + F.size("second") - F.col("common")).where(f"100 * common >= {percent} * all")
             .select("one", "two", (F.col("common") / F.col("all")).alias("similarity")))
 
     apart = both.join(copies.toDF("a", "one"), "one").join(copies.toDF("b", "two"), "two").select("a", "b", "similarity")
-    equal = copies.toDF("a", "print").join(copies.toDF("b", "print"), "print").where("a < b").select("a", "b", F.lit(1.0))
+    equal = copies.toDF("a", "set").join(copies.toDF("b", "set"), "set").where("a < b").select("a", "b", F.lit(1.0))
     return apart.unionAll(equal).select(F.least("a", "b").alias("first_id"), F.greatest("a", "b").alias("second_id"), "similarity")
 
 

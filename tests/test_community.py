@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from forumlens.operators.similar_questions import NEAR_DUPLICATE_QUESTIONS_SQL, phrases, similar_sets
+from forumlens import schemas
+from forumlens.operators.similar_questions import NEAR_DUPLICATE_QUESTIONS_SQL, phrases, question_phrases, similar_sets
 from forumlens.operators import communities, routing, tags
 from forumlens.operators.standing import ANSWER_LINKS_SQL, link_rank
 from forumlens.plans import community_jobs
@@ -124,6 +125,13 @@ def test_open_share_counts_questions_without_an_answer(spark):
     assert got == [(0, 3, 1, pytest.approx(2 / 3)), (1, 2, 1, pytest.approx(1 / 3))]
 
 
+def test_text_of_answers_is_not_carried_to_compare_questions(spark):
+    posts = spark.read.schema(schemas.POSTS).parquet(f"{sf_dir('sf0.001')}/posts.parquet")
+    plan = question_phrases(posts)._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("Window ["):]
+    assert "THEN Body#" in below and "THEN Title#" in below
+
+
 def test_suggestions_for_one_popular_tag_are_ranked_in_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(routing, "TOGETHER", 5, raising=False)
     questions = spark.createDataFrame([(i, 1_000 + i % 3, ["algebra"]) for i in range(60)], "QuestionId long, OP long, tags array<string>")
