@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from forumlens.llm import ranking
@@ -55,3 +56,19 @@ def test_empty_tables(spark):
     assert ranking.search(docs.limit(0), queries).collect() == []
     assert ranking.search(docs, queries.limit(0)).collect() == []
     assert [r.doc_id for r in ranking.search(docs, queries).collect()] == [1]
+    assert ranking.search(docs.selectExpr("doc_id", "' ' AS text"), queries).collect() == []
+
+
+def test_a_query_keeps_only_its_best_documents_of_all_runs(monkeypatch):
+    monkeypatch.setattr(ranking, "DENSE", 2)
+    words_of = next(ranking._counted(pa.array(["a b c d"])))[2].tolist()
+    terms = [[{"term": t, "weight": 1.0} for t in words_of], [{"term": words_of[0], "weight": 2.0}]]
+    asked = pa.table({"id": [5, 6], "terms": pa.array(terms, pa.list_(pa.struct([("term", pa.int64()), ("weight", pa.float64())])))})
+    block = ranking.QueryBlock(asked, 3)
+    for run in range(4):
+        ids = pa.array([100 - 10 * run - i for i in range(5)]).to_numpy()
+        block.meet(ids, pa.array(["a b c d", "d x", "a b c d", "x", "c b"]), 3.0)
+    query, document, score = block.best()
+    assert document[query == 5].tolist() == [68, 70, 78]
+    assert len(set(score[query == 5])) == 1
+    assert (query == 6).sum() == 3
