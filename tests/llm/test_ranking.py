@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
@@ -72,3 +73,19 @@ def test_a_query_keeps_only_its_best_documents_of_all_runs(monkeypatch):
     assert document[query == 5].tolist() == [68, 70, 78]
     assert len(set(score[query == 5])) == 1
     assert (query == 6).sum() == 3
+
+
+def test_memory_of_many_queries_follows_their_words():
+    words_of = next(ranking._counted(pa.array([" ".join(f"w{i}" for i in range(1_100))])))[2].tolist()
+    terms = [[{"term": words_of[n % 1_100], "weight": 1.0} for n in (i, 7 * i + 1)] for i in range(6_000)]
+    asked = pa.table({"id": range(6_000), "terms": pa.array(terms, pa.list_(pa.struct([("term", pa.int64()), ("weight", pa.float64())])))})
+    tracemalloc.start()
+    try:
+        block = ranking.QueryBlock(asked, 3)
+        block.meet(pa.array([8, 9]).to_numpy(), pa.array([" ".join(f"w{i}" for i in range(1_100)), "x"]), 1_000.0)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    query, document, _ = block.best()
+    assert sorted(query.tolist()) == list(range(6_000)) and set(document.tolist()) == {8}
+    assert peak < 32 << 20  # a matrix of all queries and 1,024 words has 49 MB
